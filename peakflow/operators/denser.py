@@ -101,26 +101,23 @@ def _grid_round(pending: DataFrame, cand: DataFrame, keys: list[str], small: boo
                     F.col("m.dist").alias("parent_dist"))
 
 
-def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
-    """Parent of every location that has a strictly denser one in its group.
-
-    ``dens``: keys, x, y, cutoff, weight, loc_id, density; a materialised
-    table, since it is scanned in every round.
-    Returns keys, x, y, parent_id, parent_dist; the group's densest
-    locations are absent (their parent is NULL).
-
+def search_nearest(pending: DataFrame, cands: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """Nearest candidate of strictly greater density for each pending location.
+
+    ``pending``: keys, x, y, cutoff, density (distinct (keys, x, y));
+    ``cands``: keys, x, y, density, loc_id.  Every pending row must have at
+    least one qualifying candidate in its group, or the search ends in the
+    exact pass with no hit for it.  Returns the per-round hit tables, each
+    keys, x, y, parent_id, parent_dist.
     """
-    found = [within_cutoff(dens, keys).checkpoint()]
-    stats = dens.groupBy(*keys).agg(F.max("density").alias("top"))
-    pending = (dens.join(stats, keys).where(F.col("density") < F.col("top"))
-               .select(*keys, "x", "y", "cutoff", "density", F.lit(None).cast("double").alias("r"))
-               .join(found[0].select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti")
-               .checkpoint())
+    pending = pending.select(*keys, "x", "y", "cutoff", "density",
+                             F.lit(None).cast("double").alias("r")).checkpoint()
+    found = []
     while True:
         floor = pending.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("pn"), F.min("density").alias("floor"),
             F.max("r").alias("r_prev"), F.max("cutoff").alias("cutoff"))
-        cn = (dens.join(floor.select(*keys, "floor"), keys).where(F.col("density") > F.col("floor"))
+        cn = (cands.join(floor.select(*keys, "floor"), keys).where(F.col("density") > F.col("floor"))
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("cn")))
         r = F.coalesce(F.col("r_prev"), F.col("cutoff")) * F.lit(GROWTH)
         plan = (floor.join(cn, keys, "left")
@@ -138,13 +135,13 @@ def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
         if ne > 0:
             ex = plan.where(F.col("exact"))
             pe = pending.join(ex.select(*keys), keys, "left_semi")
-            parts.append(_exact(pe, _candidates(dens, ex.select(*keys, "floor"), keys), keys,
+            parts.append(_exact(pe, _candidates(cands, ex.select(*keys, "floor"), keys), keys,
                                 ne <= BROADCAST_ROWS))
         grid = None
         if n > ne:
             gp = plan.where(~F.col("exact"))
             grid = pending.drop("r").join(gp.select(*keys, "r"), keys)
-            parts.append(_grid_round(grid, _candidates(dens, gp.select(*keys, "floor"), keys), keys,
+            parts.append(_grid_round(grid, _candidates(cands, gp.select(*keys, "floor"), keys), keys,
                                      n - ne <= BROADCAST_ROWS))
         hit = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         hit = hit.checkpoint()
@@ -152,7 +149,23 @@ def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
         if grid is None:
             break
         pending = grid.join(hit.select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti").checkpoint()
-    out = found[0]
-    for f in found[1:]:
+    return found
+
+
+def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
+    """Parent of every location that has a strictly denser one in its group.
+
+    ``dens``: keys, x, y, cutoff, weight, loc_id, density; a materialised
+    table, since it is scanned in every round.
+    Returns keys, x, y, parent_id, parent_dist; the group's densest
+    locations are absent (their parent is NULL).
+    """
+    first = within_cutoff(dens, keys).checkpoint()
+    top = dens.groupBy(*keys).agg(F.max("density").alias("top"))
+    pending = (dens.join(top, keys).where(F.col("density") < F.col("top"))
+               .select(*keys, "x", "y", "cutoff", "density")
+               .join(first.select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti"))
+    out = first
+    for f in search_nearest(pending, dens.select(*keys, "x", "y", "density", "loc_id"), keys):
         out = out.unionByName(f)
     return out

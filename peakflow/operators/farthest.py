@@ -30,8 +30,10 @@ BUCKET_ROWS = 50_000
 BROADCAST_ROWS = 100_000
 SALTS = 64
 
-_DIRS = F.array(*[F.struct(F.lit(sx).alias("sx"), F.lit(sy).alias("sy"))
-                  for sx in (1.0, -1.0) for sy in (1.0, -1.0)])
+def _directions():
+    """The four quadrant orders as (sx, sy) sign pairs."""
+    return F.array(*[F.struct(F.lit(sx).alias("sx"), F.lit(sy).alias("sy"))
+                     for sx in (1.0, -1.0) for sy in (1.0, -1.0)])
 
 
 def _skyline(df: DataFrame, part: list[str]) -> DataFrame:
@@ -51,7 +53,7 @@ def skyline_candidates(locs: DataFrame, keys: list[str]) -> DataFrame:
     sizes = locs.groupBy(*keys).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BUCKET_ROWS))).alias("nb"))
     d = (locs.join(sizes, keys)
-         .select(*keys, "x", "y", "nb", F.inline(_DIRS))
+         .select(*keys, "x", "y", "nb", F.inline(_directions()))
          .select(*keys, "x", "y", "sx", "sy",
                  (F.col("x") * F.col("sx")).alias("u"), (F.col("y") * F.col("sy")).alias("v"),
                  F.pmod(F.xxhash64("x", "y"), F.col("nb")).alias("bucket")))

@@ -22,10 +22,12 @@ def locations(pts: DataFrame, keys: list[str]) -> DataFrame:
     """Collapse coincident points: one row per (keys, x, y).
 
     Columns: keys, x, y, cutoff, weight (points there), loc_id (their lowest point_id).
+    A ``weight`` column on ``pts`` makes each row count that many times.
     """
+    w = F.sum("weight") if "weight" in pts.columns else F.count(F.lit(1))
     return pts.groupBy(*keys, "x", "y").agg(
         F.max("cutoff").alias("cutoff"),
-        F.count(F.lit(1)).alias("weight"),
+        w.cast("bigint").alias("weight"),
         F.min("point_id").alias("loc_id"))
 
 

@@ -24,12 +24,14 @@ PROFILE_COLUMNS = ["point_id", "x", "y", "density", "parent_id", "parent_dist",
 def location_profile(pts: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame:
     """Per location: density, parent_id, parent_dist and far_dist.
 
-    ``pts``: keys, point_id, x, y.  ``params``: keys, cutoff, include_self.
+    ``pts``: keys, point_id, x, y and optionally weight.
+    ``params``: keys, cutoff, include_self.
     Runs Spark jobs (materialises the density table and loops for parents).
     """
     checkpoint_root(pts.sparkSession)
     p = pts.join(params.select(*keys, "cutoff"), keys)
     locs = locations(p, keys)
+
     dens = location_density(locs, keys, True)
     inc = params.select(*keys, "include_self")
     dens = (dens.join(inc, keys)

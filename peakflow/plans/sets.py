@@ -64,7 +64,7 @@ def set_nearest_denser(clean: DataFrame, point_sets: DataFrame) -> DataFrame:
     dens = location_density(locations(pts, KEYS), KEYS, True).select(
         "set_id", "x", "y", "cutoff", "weight", "loc_id", "density").checkpoint()
     par = nearest_denser_locations(dens, KEYS)
-    return pts.join(par, [*KEYS, "x", "y"]).select("set_id", "point_id", "parent_id", "parent_dist")
+    return pts.join(par, [*KEYS, "x", "y"], "left").select("set_id", "point_id", "parent_id", "parent_dist")
 
 
 def set_farthest(clean: DataFrame) -> DataFrame:

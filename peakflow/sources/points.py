@@ -22,14 +22,14 @@ def _rank_key(c: Column) -> Column:
                     F.when(bad, F.lit(None)).otherwise(c).alias("v"))
 
 
-def current_rows(points: DataFrame) -> DataFrame:
-    """One row per point_id: its current row plus ``n_copies``.
+def current_order(with_truth: bool = False) -> Column:
+    """Ordering struct whose maximum over a point's rows is its current row.
 
-    A single aggregation keyed by point_id (partial aggregation runs before
-    the shuffle).  The ordering struct ends with the row's other fields so
-    that exact ties resolve the same way whatever the row order.
+    ingested_at first, then x and y with NULL and NaN lowest; it ends with
+    the row's other fields so that exact ties resolve the same way whatever
+    the row order.
     """
-    order = F.struct(
+    return F.struct(
         F.col("ingested_at").alias("ingested_at"),
         _rank_key(F.col("x")).alias("kx"),
         _rank_key(F.col("y")).alias("ky"),
@@ -39,13 +39,27 @@ def current_rows(points: DataFrame) -> DataFrame:
         F.col("observed_at").alias("observed_at"),
         F.col("x").alias("x"),
         F.col("y").alias("y"),
+        *([F.col("truth").alias("truth")] if with_truth else []),
     )
+
+
+CURRENT_FIELDS = ["set_id", "x", "y", "observed_at", "ingested_at"]
+
+
+def current_rows(points: DataFrame, with_truth: bool = False) -> DataFrame:
+    """One row per point_id: its current row plus ``n_copies``.
+
+    A single aggregation keyed by point_id (partial aggregation runs before
+    the shuffle).
+    """
+    order = current_order(with_truth)
     g = points.groupBy("point_id").agg(
         F.max(order).alias("cur"), F.count(F.lit(1)).alias("n_copies"))
     return g.select(
         "point_id", F.col("cur.set_id").alias("set_id"), F.col("cur.x").alias("x"),
         F.col("cur.y").alias("y"), F.col("cur.observed_at").alias("observed_at"),
-        F.col("cur.ingested_at").alias("ingested_at"), "n_copies")
+        F.col("cur.ingested_at").alias("ingested_at"), "n_copies",
+        *([F.col("cur.truth").alias("truth")] if with_truth else []))
 
 
 def rejection_reason(x: Column, y: Column) -> Column:

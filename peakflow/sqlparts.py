@@ -35,7 +35,7 @@ clus_sets AS (SELECT * FROM prof_sets WHERE k >= 1)"""
 # Profile of the clean points of {sets}: pairs, density, parent, far_dist, delta, gamma.
 PROFILE = """
 cp AS (SELECT c.set_id, c.point_id, c.x, c.y, s.cutoff, s.mode, s.k
-       FROM clean c JOIN {sets} s USING (set_id)),
+       FROM {pts} c JOIN {sets} s USING (set_id)),
 pairs AS (
   SELECT a.set_id, a.point_id AS i, b.point_id AS j, a.cutoff,
          sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
@@ -75,7 +75,7 @@ labelled AS (
   FROM ranked r LEFT JOIN walk w USING (set_id, point_id))"""
 
 
-def with_ctes(*parts: str, select: str, sets: str = "clus_sets") -> str:
+def with_ctes(*parts: str, select: str, sets: str = "clus_sets", pts: str = "clean") -> str:
     """Join CTE fragments into one WITH RECURSIVE query ending in ``select``."""
-    body = ",".join(p.format(sets=sets) for p in parts)
+    body = ",".join(p.format(sets=sets, pts=pts) for p in parts)
     return "WITH RECURSIVE" + body + "\n" + select
