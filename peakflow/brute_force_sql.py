@@ -115,7 +115,7 @@ FROM c LEFT JOIN (SELECT file_name, count(*) AS n FROM v WHERE rk > 1 GROUP BY f
 GROUP BY c.file_name"""
 
 _EDITS = """
-, e0 AS (SELECT DISTINCT * FROM point_edits),
+e0 AS (SELECT DISTINCT * FROM point_edits),
 e AS (
   SELECT e0.*, lower(trim(op)) AS nop, c.set_id AS clean_set_id
   FROM e0 LEFT JOIN clean c USING (point_id)),
@@ -134,7 +134,7 @@ edited AS (
   FROM clean c FULL JOIN last l USING (point_id)
   WHERE l.nop IS NULL OR l.nop = 'upsert')"""
 
-APPLY_POINT_EDITS_SQL = with_ctes(CURRENT, select=_EDITS + "\nSELECT * FROM edited")
+APPLY_POINT_EDITS_SQL = with_ctes(CURRENT, _EDITS, select="SELECT * FROM edited")
 
 RADIUS_PAIRS_SQL = with_ctes(CURRENT, SETS, select="""
 SELECT a.set_id, a.point_id, b.point_id AS neighbor_id,
@@ -266,6 +266,113 @@ CLUSTER_PURITY_SQL = CLUSTER_PURITY_SQL.replace("""
 , tr AS (SELECT point_id, truth FROM cur JOIN points USING (point_id)
          WHERE false),""", "," + _TRUTH + ",")
 
+_CLEAN_NO_COPIES = "SELECT point_id, set_id, x, y, observed_at, ingested_at FROM clean"
+STREAM_CLEAN_POINTS_SQL = with_ctes(CURRENT, select=_CLEAN_NO_COPIES)
+STREAM_POINT_LINES_SQL = INGEST_POINT_LINES_SQL
+STREAM_APPLY_EDITS_SQL = APPLY_POINT_EDITS_SQL
+
+STREAM_SET_DAY_COUNTS_SQL = """
+SELECT set_id, DATE '1970-01-01' + CAST(floor(epoch_us(observed_at) / 86400000000) AS INTEGER) AS day,
+       count(*) AS n_rows, count(DISTINCT point_id) AS n_points,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(observed_at) > 86400000000) AS n_late
+FROM points GROUP BY ALL"""
+
+SWEEP_K_SQL = with_ctes(CURRENT, SETS, PROFILE, sets="prof_sets", select="""
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY gamma DESC, point_id) AS rnk FROM prof2),
+rk AS (SELECT r.*, ks.range::INTEGER AS kk FROM ranked r CROSS JOIN range(3, 51) ks),
+walkk AS (
+  SELECT set_id, kk, point_id, rnk AS cluster, point_id AS center_id FROM rk WHERE rnk <= kk
+  UNION ALL
+  SELECT r.set_id, r.kk, r.point_id, w.cluster, w.center_id
+  FROM walkk w JOIN rk r ON r.set_id = w.set_id AND r.kk = w.kk AND r.parent_id = w.point_id
+  WHERE r.rnk > r.kk),
+tot AS (SELECT set_id, count(*) AS n FROM prof2 GROUP BY ALL),
+lab AS (SELECT set_id, kk, count(*) AS nl FROM walkk GROUP BY ALL)
+SELECT w.set_id, w.kk AS k, w.cluster::INTEGER AS cluster, max(w.center_id) AS center_id,
+       count(*) AS n_points, max(t.n - l.nl) AS n_unassigned
+FROM walkk w JOIN tot t USING (set_id) JOIN lab l USING (set_id, kk)
+GROUP BY w.set_id, w.kk, w.cluster""")
+
+_REQ = RESOLVE_CLUSTER_REQUESTS_SQL.replace("WITH r AS (", "WITH rr AS (")
+_REQ = _REQ[:_REQ.rindex("FROM r")] + "FROM rr"
+RUN_CLUSTER_REQUESTS_SQL = with_ctes(CURRENT, select="""
+, req AS (""" + _REQ + """),
+ok AS (SELECT * FROM req WHERE status = 'ok'),
+cp AS (SELECT o.request_id, c.point_id, c.x, c.y, o.cutoff, o.delta_mode AS mode, o.include_self
+       FROM clean c JOIN ok o USING (set_id)),
+pairs AS (SELECT a.request_id, a.point_id AS i, b.point_id AS j, a.cutoff, a.include_self,
+                 sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
+          FROM cp a JOIN cp b USING (request_id)),
+dens AS (SELECT request_id, i AS point_id,
+                count(*) FILTER (WHERE d < cutoff) - CASE WHEN bool_and(include_self) THEN 0 ELSE 1 END AS density,
+                coalesce(max(d) FILTER (WHERE i <> j), 0) AS far_dist
+         FROM pairs GROUP BY request_id, i),
+link AS (SELECT p.request_id, p.i AS point_id, p.j AS parent_id, p.d AS parent_dist
+         FROM pairs p JOIN dens a ON a.request_id = p.request_id AND a.point_id = p.i
+                      JOIN dens b ON b.request_id = p.request_id AND b.point_id = p.j
+         WHERE b.density > a.density
+         QUALIFY row_number() OVER (PARTITION BY p.request_id, p.i ORDER BY p.d, p.j) = 1),
+prof AS (SELECT cp.request_id, cp.point_id, d.density, l.parent_id,
+                d.density * CASE WHEN cp.mode = 'farthest' THEN d.far_dist
+                                 ELSE coalesce(l.parent_dist, d.far_dist) END AS gamma
+         FROM cp JOIN dens d USING (request_id, point_id) LEFT JOIN link l USING (request_id, point_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY gamma DESC, point_id) AS rnk FROM prof),
+rk AS (SELECT r.*, g.kk FROM ranked r JOIN ok o USING (request_id)
+       CROSS JOIN LATERAL (SELECT range::INTEGER AS kk FROM range(o.k_from, o.k_to + 1)) g),
+walkk AS (
+  SELECT request_id, kk, point_id, rnk AS cluster, point_id AS center_id, 0 AS depth FROM rk WHERE rnk <= kk
+  UNION ALL
+  SELECT r.request_id, r.kk, r.point_id, w.cluster, w.center_id, w.depth + 1
+  FROM walkk w JOIN rk r ON r.request_id = w.request_id AND r.kk = w.kk AND r.parent_id = w.point_id
+  WHERE r.rnk > r.kk)
+SELECT request_id, kk AS k, cluster::INTEGER AS cluster, max(center_id) AS center_id, count(*) AS n_points,
+       max(depth)::INTEGER AS max_depth
+FROM walkk GROUP BY request_id, kk, cluster""")
+
+DELTA_MODE_COMPARISON_SQL = with_ctes(CURRENT, SETS, PROFILE, select="""
+, two AS (
+  SELECT set_id, point_id, parent_id, k, 'n' AS m, density * coalesce(parent_dist, far_dist) AS g FROM prof2
+  UNION ALL
+  SELECT set_id, point_id, parent_id, k, 'f' AS m, density * far_dist AS g FROM prof2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY set_id, m ORDER BY g DESC, point_id) AS rnk FROM two),
+w2 AS (
+  SELECT set_id, m, point_id, point_id AS center_id FROM rk WHERE rnk <= k
+  UNION ALL
+  SELECT r.set_id, r.m, r.point_id, w.center_id
+  FROM w2 w JOIN rk r ON r.set_id = w.set_id AND r.m = w.m AND r.parent_id = w.point_id WHERE r.rnk > r.k),
+lab AS (SELECT r.set_id, r.point_id, r.m, r.rnk <= r.k AS c, w.center_id
+        FROM rk r LEFT JOIN w2 w USING (set_id, m, point_id)),
+j AS (SELECT a.set_id, a.point_id, a.c AS c1, b.c AS c2, a.center_id AS l1, b.center_id AS l2
+      FROM lab a JOIN lab b ON a.set_id = b.set_id AND a.point_id = b.point_id AND a.m = 'n' AND b.m = 'f')
+SELECT set_id, count(*) AS n_points, count(*) FILTER (WHERE c1 AND c2) AS shared_centers,
+       count(*) FILTER (WHERE l1 IS NULL) AS unassigned_nearest,
+       count(*) FILTER (WHERE l2 IS NULL) AS unassigned_farthest,
+       count(*) FILTER (WHERE l1 IS DISTINCT FROM l2) AS n_changed
+FROM j GROUP BY set_id""")
+
+_PARSED = INGEST_POINT_LINES_SQL.replace("WITH b AS (", "b AS (", 1)
+LABEL_NEW_POINTS_SQL = with_ctes(CURRENT, SETS, PROFILE, LABELS, select="""
+, """ + _PARSED.replace("\nSELECT set_id, point_id, arg_min", "\n, parsed AS (SELECT set_id, point_id, arg_min", 1)
+    .replace("GROUP BY set_id, point_id", "GROUP BY set_id, point_id)", 1) + """
+SELECT q.set_id, q.point_id, l.point_id AS nearest_id,
+       sqrt((q.x - l.x) * (q.x - l.x) + (q.y - l.y) * (q.y - l.y)) AS dist, l.cluster, l.center_id
+FROM parsed q JOIN labelled l ON l.set_id = q.set_id AND l.cluster IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY q.set_id, q.point_id
+                           ORDER BY sqrt((q.x - l.x) * (q.x - l.x) + (q.y - l.y) * (q.y - l.y)), l.point_id) = 1""")
+
+REFRESH_CLUSTERS_AFTER_EDITS_SQL = with_ctes(CURRENT, _EDITS, SETS, PROFILE, LABELS, pts="edited",
+                                             select=f"SELECT {_LAB} FROM labelled")
+
+_BEFORE = with_ctes(CURRENT, _EDITS, SETS, PROFILE, LABELS, select="")
+_AFTER = ",".join(part.format(sets="clus_sets", pts="edited", p="a_") for part in (PROFILE, LABELS))
+LABEL_CHANGES_SQL = _BEFORE.rstrip() + "," + _AFTER + """
+SELECT coalesce(b.set_id, a.set_id) AS set_id, coalesce(b.point_id, a.point_id) AS point_id,
+       b.center_id AS before_center, a.center_id AS after_center,
+       CASE WHEN b.point_id IS NULL THEN 'added' WHEN a.point_id IS NULL THEN 'removed' ELSE 'moved' END AS change
+FROM labelled b FULL JOIN a_labelled a ON a.set_id = b.set_id AND a.point_id = b.point_id
+WHERE b.point_id IS NULL OR a.point_id IS NULL OR b.center_id IS DISTINCT FROM a.center_id"""
+
+
 TABLES = {
     "resolve_set_parameters": RESOLVE_SET_PARAMETERS_SQL,
     "resolve_cluster_requests": RESOLVE_CLUSTER_REQUESTS_SQL,
@@ -297,6 +404,16 @@ TABLES = {
     "cluster_purity": CLUSTER_PURITY_SQL,
     "resume_cluster_sets": RESUME_CLUSTER_SETS_SQL,
     "stream_cluster_refresh": STREAM_CLUSTER_REFRESH_SQL,
+    "stream_clean_points": STREAM_CLEAN_POINTS_SQL,
+    "stream_point_lines": STREAM_POINT_LINES_SQL,
+    "stream_apply_edits": STREAM_APPLY_EDITS_SQL,
+    "stream_set_day_counts": STREAM_SET_DAY_COUNTS_SQL,
+    "sweep_k": SWEEP_K_SQL,
+    "run_cluster_requests": RUN_CLUSTER_REQUESTS_SQL,
+    "delta_mode_comparison": DELTA_MODE_COMPARISON_SQL,
+    "label_new_points": LABEL_NEW_POINTS_SQL,
+    "refresh_clusters_after_edits": REFRESH_CLUSTERS_AFTER_EDITS_SQL,
+    "label_changes": LABEL_CHANGES_SQL,
 }
 
 

@@ -32,50 +32,55 @@ cut_sets AS (SELECT * FROM sets WHERE isfinite(cutoff) AND cutoff > 0),
 prof_sets AS (SELECT * FROM cut_sets WHERE mode IN ('nearest_denser', 'farthest')),
 clus_sets AS (SELECT * FROM prof_sets WHERE k >= 1)"""
 
-# Profile of the clean points of {sets}: pairs, density, parent, far_dist, delta, gamma.
+# Profile of the points of a set class: pairs, density, parent, far_dist, delta, gamma.
 PROFILE = """
-cp AS (SELECT c.set_id, c.point_id, c.x, c.y, s.cutoff, s.mode, s.k
+{p}cp AS (SELECT c.set_id, c.point_id, c.x, c.y, s.cutoff, s.mode, s.k
        FROM {pts} c JOIN {sets} s USING (set_id)),
-pairs AS (
+{p}pairs AS (
   SELECT a.set_id, a.point_id AS i, b.point_id AS j, a.cutoff,
          sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
-  FROM cp a JOIN cp b USING (set_id)),
-dens AS (
+  FROM {p}cp a JOIN {p}cp b USING (set_id)),
+{p}dens AS (
   SELECT set_id, i AS point_id, count(*) FILTER (WHERE d < cutoff) AS density,
          coalesce(max(d) FILTER (WHERE i <> j), 0) AS far_dist
-  FROM pairs GROUP BY set_id, i),
-link AS (
+  FROM {p}pairs GROUP BY set_id, i),
+{p}link AS (
   SELECT p.set_id, p.i AS point_id, p.j AS parent_id, p.d AS parent_dist
-  FROM pairs p JOIN dens a ON a.set_id = p.set_id AND a.point_id = p.i
-               JOIN dens b ON b.set_id = p.set_id AND b.point_id = p.j
+  FROM {p}pairs p JOIN {p}dens a ON a.set_id = p.set_id AND a.point_id = p.i
+               JOIN {p}dens b ON b.set_id = p.set_id AND b.point_id = p.j
   WHERE b.density > a.density
   QUALIFY row_number() OVER (PARTITION BY p.set_id, p.i ORDER BY p.d, p.j) = 1),
-prof AS (
-  SELECT cp.set_id, cp.point_id, cp.x, cp.y, d.density, l.parent_id, l.parent_dist, d.far_dist,
-         CASE WHEN cp.mode = 'farthest' THEN d.far_dist ELSE coalesce(l.parent_dist, d.far_dist) END AS delta,
-         cp.k
-  FROM cp JOIN dens d USING (set_id, point_id) LEFT JOIN link l USING (set_id, point_id)),
-prof2 AS (SELECT *, density * delta AS gamma FROM prof)"""
+{p}prof AS (
+  SELECT {p}cp.set_id, {p}cp.point_id, {p}cp.x, {p}cp.y, d.density, l.parent_id, l.parent_dist, d.far_dist,
+         CASE WHEN {p}cp.mode = 'farthest' THEN d.far_dist ELSE coalesce(l.parent_dist, d.far_dist) END AS delta,
+         {p}cp.k
+  FROM {p}cp JOIN {p}dens d USING (set_id, point_id) LEFT JOIN {p}link l USING (set_id, point_id)),
+{p}prof2 AS (SELECT *, density * delta AS gamma FROM {p}prof)"""
 
 # Centres and the label walk over prof2 (needs k >= 1).
 LABELS = """
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY gamma DESC, point_id) AS rnk FROM prof2),
-walk AS (
+{p}ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY gamma DESC, point_id) AS rnk FROM {p}prof2),
+{p}walk AS (
   SELECT set_id, point_id, rnk AS cluster, 0 AS depth, point_id AS center_id
-  FROM ranked WHERE rnk <= k
+  FROM {p}ranked WHERE rnk <= k
   UNION ALL
   SELECT r.set_id, r.point_id, w.cluster, w.depth + 1, w.center_id
-  FROM walk w JOIN ranked r ON r.set_id = w.set_id AND r.parent_id = w.point_id
+  FROM {p}walk w JOIN {p}ranked r ON r.set_id = w.set_id AND r.parent_id = w.point_id
   WHERE r.rnk > r.k),
-labelled AS (
+{p}labelled AS (
   SELECT r.set_id, r.point_id, r.x, r.y, r.density, r.parent_id, r.delta, r.gamma,
          r.rnk <= r.k AS is_center, w.cluster::INTEGER AS cluster, w.depth::INTEGER AS depth,
          w.center_id
-  FROM ranked r LEFT JOIN walk w USING (set_id, point_id))"""
+  FROM {p}ranked r LEFT JOIN {p}walk w USING (set_id, point_id))"""
 
 
-def with_ctes(*parts: str, select: str, sets: str = "clus_sets", pts: str = "clean") -> str:
-    """Join CTE fragments into one WITH RECURSIVE query ending in ``select``."""
-    body = ",".join(p.format(sets=sets, pts=pts) for p in parts)
+def with_ctes(*parts: str, select: str, sets: str = "clus_sets", pts: str = "clean",
+              prefix: str = "") -> str:
+    """Join CTE fragments into one WITH RECURSIVE query ending in ``select``.
+
+    ``prefix`` renames the profile and label CTEs, so one query can hold
+    two clusterings.
+    """
+    body = ",".join(p.format(sets=sets, pts=pts, p=prefix) for p in parts)
     return "WITH RECURSIVE" + body + "\n" + select
