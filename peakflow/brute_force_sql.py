@@ -260,7 +260,8 @@ truths AS (
            CASE WHEN x IS NULL OR isnan(x) THEN NULL ELSE x END DESC NULLS LAST,
            CASE WHEN y IS NULL OR isnan(y) THEN 0 ELSE 1 END DESC,
            CASE WHEN y IS NULL OR isnan(y) THEN NULL ELSE y END DESC NULLS LAST,
-           set_id DESC, observed_at DESC) AS rn
+           coalesce(isnan(x), false) DESC, coalesce(isnan(y), false) DESC,
+           set_id DESC NULLS LAST, observed_at DESC NULLS LAST, truth DESC NULLS LAST) AS rn
     FROM points) WHERE rn = 1)"""
 CLUSTER_PURITY_SQL = CLUSTER_PURITY_SQL.replace("""
 , tr AS (SELECT point_id, truth FROM cur JOIN points USING (point_id)
