@@ -82,3 +82,18 @@ def test_lattice_and_circle(spark):
     circle = [(i, 5 * math.cos(2 * math.pi * i / 60), 5 * math.sin(2 * math.pi * i / 60)) for i in range(60)]
     got = run(spark, circle, 2, "farthest", cutoff=1.0)
     assert all(r["delta"] == pytest.approx(10.0, rel=1e-3) for r in got.values())
+
+
+def test_generator_matches_documented_rows(spark):
+    from peakflow.sources.generator import random_points
+    rows = random_points(spark, 3).orderBy("id").collect()
+    assert [(r["id"], r["x"], r["y"]) for r in rows] == [(1, 8.88, 7.64), (2, 3.57, 7.55), (3, 6.40, 2.74)]
+
+
+def test_as_points_rejects_bad_rows(spark):
+    from peakflow.sources.generator import as_points
+    ok = spark.createDataFrame([(1, 0.0, 1.0), (2, 1.0, 2.0)], "id long, x double, y double")
+    assert as_points(ok).count() == 2
+    for rows in ([(1, 0.0, 1.0), (1, 1.0, 2.0)], [(1, float("nan"), 1.0)], [(None, 0.0, 1.0)]):
+        with pytest.raises(ValueError):
+            as_points(spark.createDataFrame(rows, "id long, x double, y double"))
