@@ -2,8 +2,9 @@
 
 Works on density-annotated locations (coincident points collapsed).
 
-* Round 0 reuses the cutoff grid: the nearest denser location within the
-  cutoff.  Most locations of a dense set resolve here.
+* Round 0 reuses the density grid (side ``side``, the cutoff or a fraction
+  of it in dense groups): the nearest denser location closer than the
+  side.  Most locations of a dense set resolve here.
 * Locations of their group's greatest density are roots and get no parent.
 * The remaining ones (local maxima) are handled per group.  Where the
   group's unresolved count times its count of denser candidates is
@@ -38,18 +39,19 @@ EXACT_PAIRS = 50_000_000
 GROWTH = 4.0
 
 
-def within_cutoff(dens: DataFrame, keys: list[str]) -> DataFrame:
-    """Nearest strictly denser location within the cutoff, where one exists.
+def within_side(dens: DataFrame, keys: list[str]) -> DataFrame:
+    """Nearest strictly denser location closer than the grid side, where one exists.
 
-    ``dens``: keys, x, y, cutoff, loc_id, density.
+    ``dens``: keys, x, y, side, loc_id, density.  Every location closer than
+    the side lies in the 3 x 3 block of cells of that side, so a hit is final.
     Returns keys, x, y, parent_id, parent_dist for the locations that have one.
     """
-    side = F.col("cutoff")
-    a = with_cell(dens.select(*keys, "x", "y", "cutoff", "density"), side)
+    side = F.col("side")
+    a = with_cell(dens.select(*keys, "x", "y", "side", "density"), side)
     b = block_copies(dens, side, ["x", "y", "density", "loc_id"], keys)
     j = a.join(b, [*keys, "cx", "cy"]).where(F.col("b_density") > F.col("density"))
     j = j.withColumn("dist", distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")))
-    j = j.where(F.col("dist") < F.col("cutoff"))
+    j = j.where(F.col("dist") < F.col("side"))
     # Grouping on the join keys first keeps the join's partitioning.
     g = j.groupBy(*keys, "cx", "cy", "x", "y").agg(F.min(F.struct("dist", "b_loc_id")).alias("m"))
     return g.select(*keys, "x", "y", F.col("m.b_loc_id").alias("parent_id"),
@@ -155,15 +157,19 @@ def search_nearest(pending: DataFrame, cands: DataFrame, keys: list[str]) -> lis
 def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
     """Parent of every location that has a strictly denser one in its group.
 
-    ``dens``: keys, x, y, cutoff, weight, loc_id, density; a materialised
-    table, since it is scanned in every round.
+    ``dens``: keys, x, y, cutoff, weight, loc_id, density and optionally
+    side (the density grid's cell side; the cutoff if absent); a
+    materialised table, since it is scanned in every round.
     Returns keys, x, y, parent_id, parent_dist; the group's densest
     locations are absent (their parent is NULL).
     """
-    first = within_cutoff(dens, keys).checkpoint()
+    if "side" not in dens.columns:
+        dens = dens.withColumn("side", F.col("cutoff"))
+    first = within_side(dens, keys).checkpoint()
     top = dens.groupBy(*keys).agg(F.max("density").alias("top"))
+    # The search grows its radius from the side.
     pending = (dens.join(top, keys).where(F.col("density") < F.col("top"))
-               .select(*keys, "x", "y", "cutoff", "density")
+               .select(*keys, "x", "y", F.col("side").alias("cutoff"), "density")
                .join(first.select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti"))
     out = first
     for f in search_nearest(pending, dens.select(*keys, "x", "y", "density", "loc_id"), keys):

@@ -5,6 +5,12 @@ Pairs within the cutoff are found with a grid equi-join: cells of side
 group and cell, then the exact distance filter.  Work is proportional to
 the pairs in neighbouring cells, not to n^2.
 
+Densities need counts, not pairs.  Where a group is dense (many pairs per
+point), its grid is refined to side cutoff / m: pairs of cells that lie
+wholly inside the cutoff are counted from cell totals, and only the cells
+on the edge of the circle are compared point by point.  A group whose
+cutoff spans its whole extent then costs about n, not n^2.
+
 Points with identical coordinates are first collapsed into one weighted
 *location*, so a spot where many points coincide costs one row instead of
 a quadratic number of pairs.
@@ -46,26 +52,140 @@ def block_copies(df: DataFrame, side, cols: list[str], keys: list[str]) -> DataF
                     (F.col("bcy") + F.col("dy")).alias("cy"))
 
 
+# Grid refinement factors tried per group: cell side = cutoff / m.
+FACTORS = (1, 2, 4, 8, 16, 32, 64)
+# A group keeps m = 1 when |coordinate| / side reaches this, because rounding
+# of the cell index could then eat the margin of the inside test.
+MAX_SCALE = 2.0 ** 40
+# A shuffled copy of a row costs about this many distance comparisons.
+COPY_COST = 32.0
+# The per-group factor table is broadcast when it has at most this many rows.
+BROADCAST_GROUPS = 1_000_000
+
+
+def offset_kinds(m: int) -> list[tuple[int, int, bool]]:
+    """Cell offsets (dx, dy) that can hold a pair closer than the cutoff, on cells of side cutoff / m.
+
+    The flag is True where every pair of the two cells is closer than the
+    cutoff: even the far corners, (|dx| + 1, |dy| + 1) cells apart, satisfy
+    (|dx|+1)^2 + (|dy|+1)^2 <= m^2 - 1, a margin far above rounding.  Other
+    offsets are kept while the near corners can still be within the cutoff.
+    m = 1 is the plain 3 x 3 block.
+    """
+    if m == 1:
+        return [(dx, dy, False) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+    out = []
+    for dx in range(-m - 1, m + 2):
+        for dy in range(-m - 1, m + 2):
+            if (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2 <= m * m - 1:
+                out.append((dx, dy, True))
+            elif max(abs(dx) - 1, 0) ** 2 + max(abs(dy) - 1, 0) ** 2 <= m * m:
+                out.append((dx, dy, False))
+    return out
+
+
+def offset_table(spark) -> DataFrame:
+    """The offsets of every factor: m, dx, dy, inside (a few thousand rows)."""
+    rows = [(m, dx, dy, ins) for m in FACTORS for dx, dy, ins in offset_kinds(m)]
+    return spark.createDataFrame(rows, "m int, dx int, dy int, inside boolean")
+
+
+def grid_factor(locs: DataFrame, keys: list[str]) -> DataFrame:
+    """Refinement factor m per group, from its pair count on the cutoff grid.
+
+    q = location pairs in neighbouring cutoff cells per location (estimated).  The plain
+    join costs about q per location.  With factor m a location is copied to
+    the B(m) edge cells and compared with q * B(m) / (9 m^2) locations there,
+    and each non-empty cell adds up I(m) + B(m) cell totals; copies are
+    shuffled and weigh ``COPY_COST`` comparisons each.  The cheapest m
+    is taken, which grows like sqrt(q): a group whose cutoff spans its whole
+    extent no longer compares all its pairs.
+    Columns: keys, m.
+    """
+    c1 = (with_cell(locs, F.col("cutoff")).groupBy(*keys, "cx", "cy")
+          .agg(F.count(F.lit(1)).alias("n"), F.max("cutoff").alias("cutoff"),
+               F.max(F.greatest(F.abs("x"), F.abs("y"))).alias("amax")))
+    # Pairs in neighbouring cells, estimated as if each cell's eight
+    # neighbours held as many locations as the cell itself.
+    st = c1.groupBy(*keys).agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("n")) * F.lit(9.0)).alias("pairs"),
+        F.max("amax").alias("amax"), F.max("cutoff").alias("cutoff"))
+    q = F.col("pairs") / F.col("n")
+    costs = []
+    for m in FACTORS:
+        kinds = offset_kinds(m)
+        b = sum(1 for *_, ins in kinds if not ins)
+        if m == 1:
+            cost = q + F.lit(9.0 * COPY_COST)
+        else:
+            cells = F.least(F.lit(1.0), F.lit(9.0 * m * m) / q)
+            cost = (F.lit(float(b) * COPY_COST) + q * F.lit(b / (9.0 * m * m))
+                    + F.lit(float(len(kinds)) * COPY_COST) * cells)
+            cost = F.when(F.col("amax") * F.lit(float(m)) / F.col("cutoff") < F.lit(MAX_SCALE), cost)
+        costs.append(F.struct(F.coalesce(cost, F.lit(float("inf"))).alias("c"), F.lit(m).alias("m")))
+    return st.select(*keys, F.least(*costs)["m"].alias("m"))
+
+
 def location_density(locs: DataFrame, keys: list[str], include_self: bool | str = True) -> DataFrame:
     """Density of each location: weight of all locations strictly within the cutoff.
 
     A location always pairs with itself, so the points at a location count
     each other (and themselves).  ``include_self`` False subtracts one;
     a column name may give it per row.
-    Returns locs columns plus cx, cy and ``density``.
+
+    Cells have side cutoff / m, m chosen per group by ``grid_factor``.  Cell
+    pairs wholly inside the cutoff add the other cell's total weight; only
+    the edge cells are compared location by location with the exact distance.
+    Returns locs columns plus m, side and ``density``.
     """
-    side = F.col("cutoff")
-    a = with_cell(locs, side)
-    b = block_copies(locs, side, ["x", "y", "weight"], keys)
-    j = a.join(b, [*keys, "cx", "cy"])
-    j = j.where(distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")) < F.col("cutoff"))
-    # Grouping by the join keys first reuses the join's partitioning: no second shuffle.
-    d = j.groupBy(*keys, "cx", "cy", "x", "y", "cutoff", "weight", "loc_id").agg(
-        F.sum("b_weight").alias("density"))
+    spark = locs.sparkSession
+    side = F.col("side")
+    # One row per group, materialised and counted; broadcast when the count allows.
+    factors = grid_factor(locs, keys).checkpoint()
+    row = factors.agg(F.count(F.lit(1)).alias("n"), F.max("m").alias("m")).first()
+    fj = F.broadcast(factors) if row["n"] <= BROADCAST_GROUPS else factors
+    l = locs.join(fj, keys).withColumn("side", F.col("cutoff") / F.col("m"))
+    a = with_cell(l, side)
+    if (row["m"] or 1) == 1:
+        b = block_copies(l, side, ["x", "y", "weight"], keys)
+        j = a.join(b, [*keys, "cx", "cy"])
+        j = j.where(distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")) < F.col("cutoff"))
+        # Grouping by the join keys first reuses the join's partitioning: no second shuffle.
+        d = j.groupBy(*keys, "cx", "cy", *[c for c in a.columns if c not in (*keys, "cx", "cy")]).agg(
+            F.sum("b_weight").cast("bigint").alias("density"))
+        return _less_self(d, include_self)
+    offs = F.broadcast(offset_table(spark))
+    cw = a.groupBy(*keys, "m", "cx", "cy").agg(F.sum("weight").alias("cw"))
+    inside = (cw.join(offs.where(F.col("inside")), "m")
+              .select(*keys, "cw", (F.col("cx") + F.col("dx")).alias("cx"),
+                      (F.col("cy") + F.col("dy")).alias("cy"))
+              .groupBy(*keys, "cx", "cy").agg(F.sum("cw").alias("inside_w")))
+    a = a.join(inside, [*keys, "cx", "cy"], "left")
+    b = (l.select(*[F.col(k).alias("b_" + k) for k in keys], "m", F.col("x").alias("b_x"),
+                  F.col("y").alias("b_y"), F.col("weight").alias("b_weight"),
+                  cell(F.col("x"), side).alias("bcx"), cell(F.col("y"), side).alias("bcy"))
+         .join(offs.where(~F.col("inside")), "m")
+         .select(*["b_" + k for k in keys], "b_x", "b_y", "b_weight",
+                 (F.col("bcx") + F.col("dx")).alias("b_cx"), (F.col("bcy") + F.col("dy")).alias("b_cy")))
+    cond = [F.col(k) == F.col("b_" + k) for k in keys] + [
+        F.col("cx") == F.col("b_cx"), F.col("cy") == F.col("b_cy"),
+        distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")) < F.col("cutoff")]
+    # A left join keeps locations with no edge partner; grouping by the join
+    # keys first reuses the join's partitioning, so there is no second shuffle.
+    j = a.join(b, cond, "left")
+    cols = [c for c in a.columns if c not in ("inside_w",)]
+    d = j.groupBy(*keys, "cx", "cy", *[c for c in cols if c not in (*keys, "cx", "cy")]).agg(
+        (F.coalesce(F.max("inside_w"), F.lit(0))
+         + F.coalesce(F.sum("b_weight"), F.lit(0))).cast("bigint").alias("density"))
+    return _less_self(d, include_self)
+
+
+def _less_self(d: DataFrame, include_self: bool | str) -> DataFrame:
+    """Subtract the location's own point where it does not count itself."""
     if isinstance(include_self, str):
-        d = d.withColumn("density", F.col("density") - F.when(F.col(include_self), 0).otherwise(1))
-    elif not include_self:
-        d = d.withColumn("density", F.col("density") - 1)
+        return d.withColumn("density", F.col("density") - F.when(F.col(include_self), 0).otherwise(1))
+    if not include_self:
+        return d.withColumn("density", F.col("density") - 1)
     return d
 
 

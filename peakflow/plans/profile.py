@@ -36,7 +36,7 @@ def location_profile(pts: DataFrame, params: DataFrame, keys: list[str]) -> Data
     inc = params.select(*keys, "include_self")
     dens = (dens.join(inc, keys)
             .withColumn("density", F.col("density") - F.when(F.col("include_self"), 0).otherwise(1))
-            .select(*keys, "x", "y", "cutoff", "weight", "loc_id", "density")).checkpoint()
+            .select(*keys, "x", "y", "cutoff", "side", "weight", "loc_id", "density")).checkpoint()
     parents = nearest_denser_locations(dens, keys)
     far = farthest_locations(dens, keys)
     return (dens.join(parents, [*keys, "x", "y"], "left").join(far, [*keys, "x", "y"], "left")

@@ -62,7 +62,7 @@ def set_nearest_denser(clean: DataFrame, point_sets: DataFrame) -> DataFrame:
     params = cutoff_params(point_sets)
     pts = set_points(clean).join(params.select("set_id", "cutoff"), KEYS)
     dens = location_density(locations(pts, KEYS), KEYS, True).select(
-        "set_id", "x", "y", "cutoff", "weight", "loc_id", "density").checkpoint()
+        "set_id", "x", "y", "cutoff", "side", "weight", "loc_id", "density").checkpoint()
     par = nearest_denser_locations(dens, KEYS)
     return pts.join(par, [*KEYS, "x", "y"], "left").select("set_id", "point_id", "parent_id", "parent_dist")
 
