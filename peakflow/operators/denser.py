@@ -9,8 +9,9 @@ Works on density-annotated locations (coincident points collapsed).
 * The remaining ones (local maxima) are handled per group.  Where the
   group's unresolved count times its count of denser candidates is
   bounded, one exact pass compares them with every denser candidate of the
-  group; this costs at most ``EXACT_PAIRS`` distance evaluations per group,
-  so the total stays proportional to the number of groups.  Other groups
+  group; this costs at most ``EXACT_PAIRS`` distance evaluations per small
+  group and ``EXACT_PER_ROW`` per row of a large one, so the total stays
+  proportional to the rows.  Other groups
   search a grid whose radius grows fourfold each round; a hit closer than
   the round's radius is final, because every closer point lies in the
   3 x 3 block of cells of that side.
@@ -33,8 +34,11 @@ from peakflow.operators.neighbors import block_copies, with_cell
 
 # Unresolved locations broadcast to the candidate scan when at most this many.
 BROADCAST_ROWS = 200_000
-# Per group, unresolved x candidates at most this many: finish exactly.
-EXACT_PAIRS = 50_000_000
+# A group finishes in one exact pass when unresolved x candidates is at most
+# max(EXACT_PAIRS, EXACT_PER_ROW * (unresolved + candidates)): exact work stays
+# within a constant per row, and small groups skip the grid rounds.
+EXACT_PAIRS = 1_000_000
+EXACT_PER_ROW = 1024
 # Radius growth per grid round.
 GROWTH = 4.0
 
@@ -125,7 +129,9 @@ def search_nearest(pending: DataFrame, cands: DataFrame, keys: list[str]) -> lis
         plan = (floor.join(cn, keys, "left")
                 .withColumn("cn", F.coalesce(F.col("cn"), F.lit(0)))
                 .select(*keys, "pn", "floor", r.alias("r"),
-                        ((F.col("pn") * F.col("cn") <= F.lit(EXACT_PAIRS))
+                        ((F.col("pn") * F.col("cn")
+                          <= F.greatest(F.lit(EXACT_PAIRS),
+                                        F.lit(EXACT_PER_ROW) * (F.col("pn") + F.col("cn"))))
                          | (r > F.col("cutoff") * F.lit(2.0 ** 60))).alias("exact"))
                 .checkpoint())
         row = plan.agg(F.sum("pn").alias("n"),
