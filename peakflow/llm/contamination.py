@@ -49,6 +49,8 @@ def _lookup(documents: DataFrame, entries: DataFrame, sizes: list[int]) -> DataF
     key = _shingle(F.col("at"), sizes[0]) if len(sizes) == 1 else F.explode(
         F.array(*[_shingle(F.col("at"), size) for size in sizes]))
     places = places.withColumn("shingle", key).drop("_word")
+    if blocks == 1:
+        return places.join(F.broadcast(entries), "shingle")
     parts = [entries.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == i) for i in range(blocks)]
     return reduce(DataFrame.union, [places.join(F.broadcast(part), "shingle") for part in parts])
 
@@ -102,19 +104,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     if not sizes or index.isEmpty():
         return every.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
 
-    places = _lookup(source, index, sizes)
-    shift = F.col("at") - F.col("offset")
+    # Only the words around a shingle can be part of its windows.
+    low = F.greatest(F.col("at") - window + 1, F.lit(0))
+    places = _lookup(source, index, sizes).select(
+        "doc_id", "hash", "item", "windows", (F.col("at") - F.col("offset")).alias("shift"), F.size("words").alias("n"),
+        low.alias("low"), F.slice("words", low + 1, F.lit(2 * window)).alias("around"))
 
     def occurs(w: Column) -> Column:
-        start = shift + w["start"]
-        inside = (start >= 0) & (start + w["length"] <= F.size("words"))
-        return F.when(inside, lower_ascii(F.concat_ws(" ", F.slice("words", start + 1, w["length"]))) == w["content"]).otherwise(False)
+        start, length = F.col("shift") + w["start"], w["length"]
+        same = lower_ascii(F.concat_ws(" ", F.slice("around", start - F.col("low") + 1, length))) == w["content"]
+        return F.when((start >= 0) & (start + length <= F.col("n")), same).otherwise(False)
 
     # The windows of one entry all hold its shingle, so those that occur together cover one span.
-    found = places.select("doc_id", "hash", "item", shift.alias("shift"), F.filter("windows", occurs).alias("found")).where(F.size("found") > 0)
-    spans = found.select("doc_id", "hash", "item", F.struct(
-        (F.col("shift") + F.array_min("found.start")).alias("start"),
-        (F.col("shift") + F.array_max(F.transform("found", lambda w: w["start"] + w["length"]))).alias("stop")).alias("span"))
+    found = F.filter("windows", occurs)
+    span = F.when(F.size(found) > 0, F.struct(
+        (F.col("shift") + F.array_min(found["start"])).alias("start"),
+        (F.col("shift") + F.array_max(F.transform(found, lambda w: w["start"] + w["length"]))).alias("stop")))
+    # As a generator, the comparison stays behind the lookup; as a filter, it would be made part of it and slow it down.
+    spans = places.select("doc_id", "hash", "item", F.explode_outer(F.array(span)).alias("span")).where("span is not null")
     hits = spans.groupBy("doc_id", "hash").agg(F.array_sort(F.collect_set("span")).alias("spans"),
                                                F.array_sort(F.collect_set("item")).alias("items"))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("total"), F.lit(0).alias("stop")), lambda done, span: F.struct(
