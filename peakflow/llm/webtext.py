@@ -3,8 +3,8 @@
 A page is cut into blocks.  The first pass looks at each block alone: its
 length, the share of it that is link text and the share of common function
 words decide most blocks.  The second pass gives the undecided ones, mostly
-short, the label of their nearest decided neighbour (the one before, if two are
-equally near).  Where the page marks its
+short, the label of their nearest decided neighbour (of two equally near ones,
+main text wins).  Where the page marks its
 article, only blocks in there count, and they are kept unless they are links.
 """
 
@@ -131,9 +131,11 @@ def main_text(page: str | None) -> str:
     decided = [i for i, label in enumerate(labels) if label is not None]
     before, kept = 0, []
     for i, block in enumerate(blocks):
-        while before + 1 < len(decided) and abs(decided[before + 1] - i) < abs(decided[before] - i):
+        while before + 1 < len(decided) and decided[before + 1] <= i:
             before += 1
-        if decided and labels[decided[before]]:
+        around = decided[before:before + 2]
+        nearest = min((abs(j - i) for j in around), default=0)
+        if any(labels[j] for j in around if abs(j - i) == nearest):
             kept.append(block.text)
     return "\n".join(kept)
 
