@@ -9,8 +9,6 @@ read back.  Set that option to a folder every executor can reach.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from peakflow.operators.peaks import mark_centers, select_centers as _select
 from peakflow.plans import approx, compare, newpoints, reports, sets, sweeps
 from peakflow.plans.cluster import LABELLED_COLUMNS, cluster_groups, max_k
 from peakflow.plans.stages import StageStore
-from peakflow.session import run_folder, stable_folder, write_table
+from peakflow.session import file_versions, run_folder, stable_folder, write_table
 from peakflow.sources import edits as E
 from peakflow.sources import lines as L
 from peakflow.sources import points as P
@@ -294,13 +292,19 @@ def sweep_samples(spark: SparkSession, tables: str, fractions=sweeps.DEFAULT_FRA
                                 sets.cluster_params(ps), fractions, seed)
 
 
+def _work_folder(spark: SparkSession, job: str, tables: str, names: list[str]) -> str:
+    """Folder of a restartable job's finished work; changed input files lead to another one."""
+    files = [f for name in names for f in file_versions(spark, f"{tables}/{name}.parquet")]
+    return stable_folder(spark, job, "2", *files)  # raise the number when stored tables change
+
+
 def run_cluster_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Run every valid request at each k of its range.
 
     Results are written per request to a folder keyed by the input tables;
     a rerun skips the requests already recorded as finished there.
     """
-    store = StageStore(spark, stable_folder(spark, "run_cluster_requests", os.path.abspath(tables)))
+    store = StageStore(spark, _work_folder(spark, "run_cluster_requests", tables, ["points", "point_sets", "cluster_requests"]))
     req = _resolve_requests(_read(spark, tables, "cluster_requests"),
                             _read(spark, tables, "point_sets")).where(F.col("status") == "ok")
     done = store.committed("finished")
@@ -390,7 +394,7 @@ def resume_cluster_sets(spark: SparkSession, tables: str) -> DataFrame:
     under a folder keyed by the input tables; a rerun reads every committed
     stage instead of recomputing it, and ignores half-written attempts.
     """
-    store = StageStore(spark, stable_folder(spark, "resume_cluster_sets", os.path.abspath(tables)))
+    store = StageStore(spark, _work_folder(spark, "resume_cluster_sets", tables, ["points", "point_sets"]))
     ps = _read(spark, tables, "point_sets")
     clean = store.get_or_build("clean", lambda: _clean(spark, tables))
     prof = store.get_or_build("profile", lambda: sets.set_profile(clean, ps), partition_by=["set_id"])
@@ -417,6 +421,6 @@ def approx_density_peaks(spark: SparkSession, tables: str, cell_fraction: float
                                        cell_fraction)
 
 
-def choose_k_auto(spark: SparkSession, tables: str, max_k: int = 30) -> DataFrame:
-    """k per set from the largest drop in its sorted gamma."""
-    return approx.choose_k(_profile_table(spark, tables), KEYS, max_k)
+def choose_k_auto(spark: SparkSession, tables: str, factor: float = 5.0) -> DataFrame:
+    """k per set: how many of its points stand out by their gamma."""
+    return approx.choose_k(_profile_table(spark, tables), KEYS, factor)

@@ -125,7 +125,7 @@ def search_nearest(pending: DataFrame, cands: DataFrame, keys: list[str]) -> lis
         plan = (floor.join(cn, keys, "left")
                 .withColumn("cn", F.coalesce(F.col("cn"), F.lit(0)))
                 .select(*keys, "pn", "floor", r.alias("r"),
-                        ((F.col("pn") * F.col("cn") <= F.lit(EXACT_PAIRS))
+                        ((F.col("pn").cast("double") * F.col("cn") <= F.lit(EXACT_PAIRS))
                          | (r > F.col("cutoff") * F.lit(2.0 ** 60))).alias("exact"))
                 .checkpoint())
         row = plan.agg(F.sum("pn").alias("n"),

@@ -108,7 +108,7 @@ def grid_factor(locs: DataFrame, keys: list[str]) -> DataFrame:
     # Pairs in neighbouring cells, estimated as if each cell's eight
     # neighbours held as many locations as the cell itself.
     st = c1.groupBy(*keys).agg(
-        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("n")) * F.lit(9.0)).alias("pairs"),
+        F.sum("n").alias("n"), (F.sum(F.col("n").cast("double") * F.col("n")) * F.lit(9.0)).alias("pairs"),
         F.max("amax").alias("amax"), F.max("cutoff").alias("cutoff"))
     q = F.col("pairs") / F.col("n")
     costs = []

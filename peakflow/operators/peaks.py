@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peakflow.operators.ranking import group_rank
+
+#: Ranks from which Spark no longer limits a window's groups on the map side.
+GROUP_LIMIT = 1000
+
 
 def separation(df: DataFrame, mode_col: str = "delta_mode") -> DataFrame:
     """Set ``delta`` from parent_dist and far_dist.
@@ -32,12 +37,16 @@ def gamma_rank(df: DataFrame, keys: list[str], gamma: str = "gamma") -> DataFram
 def select_centers(profile: DataFrame, keys: list[str], k_col: str, k_max: int) -> DataFrame:
     """The min(k, n) points of greatest gamma per group, numbered 1..k as ``cluster``.
 
-    ``k_max`` must bound every group's k.  The constant bound lets Spark keep
-    only the top rows of each group on the map side (window group limit), so
-    a large group never has to be sorted whole in one task.
+    ``k_max`` must bound every group's k.  A small constant bound lets Spark keep
+    only the top rows of each group on the map side (window group limit); beyond
+    that, ranks come from a range partitioning.  Either way a large group
+    never has to be sorted whole in one task.
     Columns: keys, cluster, point_id, density, delta, gamma.
     """
-    r = profile.withColumn("cluster", gamma_rank(profile, keys))
+    if k_max < GROUP_LIMIT:
+        r = profile.withColumn("cluster", gamma_rank(profile, keys))
+    else:
+        r = group_rank(profile, keys, [F.col("gamma").desc(), F.col("point_id")], "cluster")
     r = r.where(F.col("cluster") <= F.lit(int(k_max))).where(F.col("cluster") <= F.col(k_col))
     return r.select(*keys, F.col("cluster").cast("int").alias("cluster"), "point_id",
                     "density", "delta", "gamma")

@@ -31,7 +31,8 @@ def label_profile(profile: DataFrame, params: DataFrame, keys: list[str],
     bound = k_bound if k_bound is not None else max_k(ks)
     prof = profile.join(ks, keys)
     centers = select_centers(prof, keys, "k", max(bound, 1))
-    nodes = mark_centers(prof.drop("k"), centers, keys)
+    # Used three times below, so it is stored once.
+    nodes = mark_centers(prof.drop("k"), centers, keys).checkpoint()
     lab = assign_clusters(nodes.select(*keys, "point_id", "parent_id", "cluster"), keys)
     out = nodes.drop("cluster").join(lab, [*keys, "point_id"])
     return out.select(*keys, *LABELLED_COLUMNS, "root_id")

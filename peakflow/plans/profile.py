@@ -29,7 +29,8 @@ def location_profile(pts: DataFrame, params: DataFrame, keys: list[str]) -> Data
     Runs Spark jobs (materialises the density table and loops for parents).
     """
     checkpoint_root(pts.sparkSession)
-    p = pts.join(params.select(*keys, "cutoff"), keys)
+    # Dealt out by location, since the join may leave a whole group in one partition.
+    p = pts.join(params.select(*keys, "cutoff"), keys).repartition(*keys, "x", "y")
     locs = locations(p, keys)
 
     dens = location_density(locs, keys, True)

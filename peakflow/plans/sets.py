@@ -51,7 +51,7 @@ def set_radius_pairs(clean: DataFrame, point_sets: DataFrame) -> DataFrame:
 
 def set_local_density(clean: DataFrame, point_sets: DataFrame, include_self: bool = True) -> DataFrame:
     params = cutoff_params(point_sets)
-    pts = set_points(clean).join(params.select("set_id", "cutoff"), KEYS)
+    pts = set_points(clean).join(params.select("set_id", "cutoff"), KEYS).repartition(*KEYS, "x", "y")
     d = location_density(locations(pts, KEYS), KEYS, include_self)
     return pts.join(d.select("set_id", "x", "y", "density"), [*KEYS, "x", "y"]).select(
         "set_id", "point_id", "density")
@@ -60,7 +60,7 @@ def set_local_density(clean: DataFrame, point_sets: DataFrame, include_self: boo
 def set_nearest_denser(clean: DataFrame, point_sets: DataFrame) -> DataFrame:
     """Parent and its distance for every clean point of a set with a good cutoff."""
     params = cutoff_params(point_sets)
-    pts = set_points(clean).join(params.select("set_id", "cutoff"), KEYS)
+    pts = set_points(clean).join(params.select("set_id", "cutoff"), KEYS).repartition(*KEYS, "x", "y")
     dens = location_density(locations(pts, KEYS), KEYS, True).select(
         "set_id", "x", "y", "cutoff", "side", "weight", "loc_id", "density").checkpoint()
     par = nearest_denser_locations(dens, KEYS)

@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,16 +50,24 @@ def stable_folder(spark: SparkSession, job: str, *parts: object) -> str:
     return f"{checkpoint_root(spark)}/peakflow/{job}/{token}"
 
 
+def partitioned_writer(df: DataFrame, partition_by: list[str] | None = None) -> DataFrameWriter:
+    """Writer of ``df`` with one folder per value of ``partition_by``.
+
+    Rows of one value are brought together first, and Spark splits large
+    values over several tasks, so the number of files follows the data.
+    """
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading back cuts the lineage, so later stages and retries start from
     the written files instead of recomputing the plan.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    partitioned_writer(df, partition_by).mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -75,6 +83,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of every file under ``path``."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from peakflow import jobs
 from peakflow.operators.neighbors import local_density
 from peakflow.plans.approx import approx_local_density
-from peakflow.session import stable_folder
 
 from conftest import tables
 from helpers import assert_same_rows
@@ -26,7 +25,7 @@ def copy_tables(scratch):
 
 def test_resume_ignores_partial_attempts(spark, scratch):
     t = copy_tables(scratch)
-    root = stable_folder(spark, "resume_cluster_sets", os.path.abspath(t))
+    root = jobs._work_folder(spark, "resume_cluster_sets", t, ["points", "point_sets"])
     # A stopped earlier run: a half-written labelled attempt without its commit marker.
     partial = f"{root}/labelled/attempt-stopped"
     os.makedirs(partial)
@@ -44,7 +43,7 @@ def test_run_requests_rerun_skips_finished(spark, scratch):
     a = jobs.run_cluster_requests(spark, t).toPandas()
     b = jobs.run_cluster_requests(spark, t).toPandas()
     assert_same_rows(a, b)
-    root = stable_folder(spark, "run_cluster_requests", os.path.abspath(t))
+    root = jobs._work_folder(spark, "run_cluster_requests", t, ["points", "point_sets", "cluster_requests"])
     assert len([n for n in os.listdir(f"{root}/results") if n.startswith("commit-")]) == 1
 
 
