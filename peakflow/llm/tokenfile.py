@@ -28,7 +28,9 @@ from .wordcache import OTHER, SPACE
 #: Bytes of a row group and of a page.
 ROW_GROUP, PAGE = 32 << 20, 256 << 10
 #: Words whose ids are remembered.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
+#: Patterns of an ASCII punctuation mark and of a Latin letter.
+MARK, LETTER = r"[!-/:-@\[-`{-~]", "[A-Za-zÀ-ÖØ-öø-ɏ]"
 
 
 class WordEncoder:
@@ -47,14 +49,21 @@ class WordEncoder:
         apart = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
                  and not spec["normalizer"]
                  and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added))
+        self.special = [t["content"] for t in added]
         self.words = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+").findall if apart else lambda text: [text]
+        # Nor does it put punctuation after a letter; only special tokens may do that.
+        self.parts = re.compile(f"{SPACE}*{MARK}*{LETTER}++(?={MARK}|{SPACE}|\\Z)|{SPACE}*{OTHER}+|{SPACE}+").findall if apart else self.words
         self.known: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """Pieces of a text that encode apart."""
+        return self.words(text) if any(name in text for name in self.special) else self.parts(text)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text (null: none) as little-endian 32-bit integers, without added special tokens."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        known, split = self.known, [self.words(text or "") for text in texts]
+        known, split = self.known, [self.split(text or "") for text in texts]
         new = list({word for words in split for word in words if word not in known})
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = array("i", encoding.ids).tobytes()
