@@ -205,6 +205,17 @@ WHERE l.cluster IS NULL AND r.parent_id IS NULL""")
 DECISION_GRAPH_SQL = with_ctes(CURRENT, SETS, PROFILE, LABELS, select="""
 SELECT set_id, point_id, density, delta, gamma, is_center FROM labelled""")
 
+CLUSTER_HALO_SQL = with_ctes(CURRENT, SETS, PROFILE, LABELS, select="""
+, border AS (
+  SELECT DISTINCT a.set_id, a.point_id, a.cluster, a.density
+  FROM labelled a JOIN labelled b ON b.set_id = a.set_id AND b.cluster <> a.cluster JOIN sets s ON s.set_id = a.set_id
+  WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < s.cutoff),
+densest AS (SELECT set_id, cluster, max(density) AS border_density FROM border GROUP BY ALL)
+SELECT l.set_id, l.point_id, l.cluster, l.density, b.point_id IS NOT NULL AS is_border, d.border_density,
+       l.cluster IS NOT NULL AND (d.border_density IS NULL OR l.density > d.border_density) AS is_core
+FROM labelled l LEFT JOIN border b USING (set_id, point_id)
+LEFT JOIN densest d ON d.set_id = l.set_id AND d.cluster = l.cluster""")
+
 SPATIAL_MAP_SQL = with_ctes(CURRENT, SETS, PROFILE, LABELS, select="""
 SELECT l.set_id, floor(l.x / (s.extent / 100))::BIGINT AS cx, floor(l.y / (s.extent / 100))::BIGINT AS cy,
        l.cluster, count(*) AS n_points
@@ -398,6 +409,7 @@ TABLES = {
     "list_centers": LIST_CENTERS_SQL,
     "unassigned_points": UNASSIGNED_POINTS_SQL,
     "decision_graph": DECISION_GRAPH_SQL,
+    "cluster_halo": CLUSTER_HALO_SQL,
     "spatial_map": SPATIAL_MAP_SQL,
     "density_histogram": DENSITY_HISTOGRAM_SQL,
     "peak_scores": PEAK_SCORES_SQL,

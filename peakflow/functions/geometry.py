@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Grid cells are padded by this factor so that floating-point rounding of
 # x / side never puts two points closer than the radius two cells apart.
 PAD = 1.0 + 1e-6
+# Outermost cell index; adding a cell offset to it can't overflow.
+LAST_CELL = 2.0 ** 62
 
 
 def distance(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
@@ -28,8 +30,12 @@ def is_finite(c: Column) -> Column:
 
 
 def cell(v: Column, side: Column) -> Column:
-    """Index of the grid cell of side ``side`` (padded) holding coordinate ``v``."""
-    return F.floor(v / (side * F.lit(PAD)))
+    """Index of the grid cell of side ``side`` (padded) holding coordinate ``v``.
+
+    Coordinates too far out for a 64-bit index share the outermost cell.
+    """
+    index = v / (side * F.lit(PAD))
+    return F.floor(F.greatest(F.least(index, F.lit(LAST_CELL)), F.lit(-LAST_CELL)))
 
 
 def neighbour_offsets() -> Column:

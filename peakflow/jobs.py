@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from peakflow.operators.assign import assign_clusters as _assign
 from peakflow.operators.assign import inherit_label
+from peakflow.operators.cutoff import choose_cutoff as _choose_cutoff
 from peakflow.operators.peaks import list_centers as _list_centers
 from peakflow.operators.peaks import mark_centers, select_centers as _select
-from peakflow.plans import approx, compare, newpoints, reports, sets, sweeps
+from peakflow.plans import approx, compare, deliveries, halo, newpoints, reports, sets, sweeps
 from peakflow.plans.cluster import LABELLED_COLUMNS, cluster_groups, max_k
 from peakflow.plans.stages import StageStore
 from peakflow.session import file_versions, run_folder, stable_folder, write_table
@@ -167,8 +168,8 @@ def assign_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def inherit_label_step(spark: SparkSession, tables: str, rounds: int = 1) -> DataFrame:
     """Labels after ``rounds`` hops down the parent links from the centres.
 
-    Each round is one self-join on parent_id, exactly as the reference's
-    assignment rounds; the state is checkpointed between rounds.
+    Each round is one self-join on parent_id; the state is checkpointed
+    between rounds.
     """
     if rounds < 0:
         raise ValueError("rounds must be >= 0")
@@ -199,7 +200,7 @@ def cluster_sets(spark: SparkSession, tables: str) -> DataFrame:
 def density_peaks(spark: SparkSession, tables: str, set_id: int = 101, cutoff: float = 0.2,
                   k: int = 5, delta_mode: str = "nearest_denser",
                   include_self: bool = True) -> DataFrame:
-    """Cluster one set with explicit parameters, as the reference's single run."""
+    """Cluster one set with explicit parameters."""
     if not (isinstance(cutoff, (int, float)) and cutoff > 0 and cutoff != float("inf")):
         raise ValueError("cutoff must be positive and finite")
     if int(k) < 1:
@@ -422,5 +423,48 @@ def approx_density_peaks(spark: SparkSession, tables: str, cell_fraction: float
 
 
 def choose_k_auto(spark: SparkSession, tables: str, factor: float = 5.0) -> DataFrame:
-    """k per set: how many of its points stand out by their gamma."""
-    return approx.choose_k(_profile_table(spark, tables), KEYS, factor)
+    """k per set: how many of its points stand out by their gamma at the set's cutoff."""
+    params = sets.profile_params(_read(spark, tables, "point_sets"))
+    profile = deliveries.ranked_profile(sets.set_points(_clean(spark, tables)), params, KEYS)
+    return approx.choose_k(profile.checkpoint(), KEYS, factor)
+
+
+# ---------------------------------------------------------------- parameters from the points
+
+
+def choose_cutoff(spark: SparkSession, tables: str, share: float = 0.02) -> DataFrame:
+    """A neighbour radius per set with clean points: about ``share`` of its pairs are nearer."""
+    return _choose_cutoff(sets.set_points(_clean(spark, tables)), KEYS, share).select("set_id", "n_points", "cutoff")
+
+
+def cluster_halo(spark: SparkSession, tables: str) -> DataFrame:
+    """Every labelled set's points as cluster core or halo."""
+    params = sets.cluster_params(_read(spark, tables, "point_sets"))
+    return halo.cluster_halo(_labelled(spark, tables).checkpoint(), params, KEYS)
+
+
+def cluster_all_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """One labelled table from raw deliveries, files and edits, without stored parameters.
+
+    Each set gets its own cutoff (1 where all its points coincide) and number of
+    clusters.  Writes the labelled table by set, the parameters chosen per
+    set, and the rejected points, lines and edits with their reasons.
+    """
+    out = run_folder(spark, "cluster_all_deliveries")
+    raw = _read(spark, tables, "points")
+    clean, rejected = P.split_clean(raw)
+    clean = write_table(clean, f"{out}/clean")
+    write_table(rejected, f"{out}/rejected_points")
+    lines = L.classify_lines(_read(spark, tables, "point_lines")).checkpoint()
+    write_table(L.invalid_lines(lines).withColumn("reason", F.lit("malformed")), f"{out}/rejected_lines")
+    edits = E.classify_edits(_read(spark, tables, "point_edits"), clean).checkpoint()
+    write_table(E.ignored_edits(edits), f"{out}/rejected_edits")
+    latest = E.latest_valid_edits(edits).checkpoint()
+    points = write_table(deliveries.all_points(E.apply_edits(clean, latest), latest, raw, L.parsed_points(lines)),
+                         f"{out}/points")
+    cutoffs = write_table(_choose_cutoff(points, KEYS).withColumn("cutoff", F.coalesce("cutoff", F.lit(1.0))),
+                          f"{out}/cutoffs")
+    profile = write_table(deliveries.ranked_profile(points, cutoffs, KEYS), f"{out}/profile")
+    labelled, chosen = deliveries.cluster_by_own_scale(profile, KEYS)
+    write_table(cutoffs.select("set_id", "cutoff").join(chosen, KEYS), f"{out}/parameters")
+    return write_table(labelled, f"{out}/labelled", partition_by=["set_id"]).select(*labelled.columns)

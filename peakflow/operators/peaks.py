@@ -14,7 +14,7 @@ GROUP_LIMIT = 1000
 def separation(df: DataFrame, mode_col: str = "delta_mode") -> DataFrame:
     """Set ``delta`` from parent_dist and far_dist.
 
-    Mode 'farthest' (the reference's computation): far_dist for every point.
+    Mode 'farthest' (the distance to the farthest point): far_dist for every point.
     Mode 'nearest_denser' (the paper's rule): parent_dist, or far_dist for a
     point without a denser point.
     """

@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the brute-force reference queries.
+"""Shared DuckDB SQL fragments for the brute-force queries.
 
-The reference queries state in plain SQL what the Spark jobs return; the
+The queries state in plain SQL what the Spark jobs return; the
 tests run them in DuckDB over the same tables (registered as views under
 their table names) and compare.  They are quadratic per set, so they are
 only meant for small tables.
