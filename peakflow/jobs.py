@@ -416,7 +416,7 @@ def approx_local_density(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_density_peaks(spark: SparkSession, tables: str, cell_fraction: float = 0.25) -> DataFrame:
-    """Clustering of coarse cells; every point takes its cell's label."""
+    """Clustering with exact densities and parents found by coarse cells."""
     ps = _read(spark, tables, "point_sets")
     return approx.approx_density_peaks(sets.set_points(_clean(spark, tables)), sets.cluster_params(ps),
                                        cell_fraction)

@@ -52,8 +52,8 @@ def within_side(dens: DataFrame, keys: list[str]) -> DataFrame:
     j = a.join(b, [*keys, "cx", "cy"]).where(F.col("b_density") > F.col("density"))
     j = j.withColumn("dist", distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")))
     j = j.where(F.col("dist") < F.col("side"))
-    # Grouping on the join keys first keeps the join's partitioning.
-    g = j.groupBy(*keys, "cx", "cy", "x", "y").agg(F.min(F.struct("dist", "b_loc_id")).alias("m"))
+    # Not grouped by cell, so that Spark can split the join of a crowded one.
+    g = j.groupBy(*keys, "x", "y").agg(F.min(F.struct("dist", "b_loc_id")).alias("m"))
     return g.select(*keys, "x", "y", F.col("m.b_loc_id").alias("parent_id"),
                     F.col("m.dist").alias("parent_dist"))
 

@@ -150,8 +150,8 @@ def location_density(locs: DataFrame, keys: list[str], include_self: bool | str
         b = block_copies(l, side, ["x", "y", "weight"], keys)
         j = a.join(b, [*keys, "cx", "cy"])
         j = j.where(distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")) < F.col("cutoff"))
-        # Grouping by the join keys first reuses the join's partitioning: no second shuffle.
-        d = j.groupBy(*keys, "cx", "cy", *[c for c in a.columns if c not in (*keys, "cx", "cy")]).agg(
+        # Not grouped by cell: that would keep the join's partitioning, and Spark could not split a crowded cell.
+        d = j.groupBy(*[c for c in a.columns if c not in ("cx", "cy")]).agg(
             F.sum("b_weight").cast("bigint").alias("density"))
         return _less_self(d, include_self)
     offs = F.broadcast(offset_table(spark))
@@ -170,11 +170,9 @@ def location_density(locs: DataFrame, keys: list[str], include_self: bool | str
     cond = [F.col(k) == F.col("b_" + k) for k in keys] + [
         F.col("cx") == F.col("b_cx"), F.col("cy") == F.col("b_cy"),
         distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")) < F.col("cutoff")]
-    # A left join keeps locations with no edge partner; grouping by the join
-    # keys first reuses the join's partitioning, so there is no second shuffle.
+    # A left join keeps locations with no edge partner.  Again not grouped by cell.
     j = a.join(b, cond, "left")
-    cols = [c for c in a.columns if c not in ("inside_w",)]
-    d = j.groupBy(*keys, "cx", "cy", *[c for c in cols if c not in (*keys, "cx", "cy")]).agg(
+    d = j.groupBy(*[a[c] for c in a.columns if c not in ("cx", "cy", "inside_w")]).agg(
         (F.coalesce(F.max("inside_w"), F.lit(0))
          + F.coalesce(F.sum("b_weight"), F.lit(0))).cast("bigint").alias("density"))
     return _less_self(d, include_self)

@@ -6,6 +6,7 @@ import os
 import shutil
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,49 @@ def test_approx_jobs_cover_every_point(spark):
     assert ((k.k >= 1) & (k.k <= 30)).all()
 
 
+def rand_index(a, b) -> float:
+    """Adjusted Rand index of two labellings: 1 if they agree, about 0 by chance."""
+    pairs = lambda v: (v * (v - 1) / 2).sum()
+    table = pd.crosstab(a.fillna(-1), b.fillna(-1)).to_numpy(float)
+    both, one, two = pairs(table), pairs(table.sum(axis=0)), pairs(table.sum(axis=1))
+    chance, most = one * two / max(pairs(table.sum()), 1), (one + two) / 2
+    return 1.0 if most == chance else (both - chance) / (most - chance)
+
+
+def test_approximate_labels_agree_with_exact_ones(spark):
+    """On average 0.9 over all sets, and 0.9 in each of the five largest."""
+    base = tables("sf0.01")
+    exact, approx = (job(spark, base).select("set_id", "point_id", "center_id").toPandas()
+                     for job in (jobs.cluster_sets, jobs.approx_density_peaks))
+    both = exact.merge(approx, on=["set_id", "point_id"])
+    assert len(both) == len(exact) == len(approx)
+    agreed = {s: rand_index(g.center_id_x, g.center_id_y) for s, g in both.groupby("set_id")}
+    assert sum(agreed.values()) / len(agreed) >= 0.9
+    assert min(agreed[s] for s in both.set_id.value_counts().index[:5]) >= 0.9
+
+
+def test_joins_of_a_crowded_cell_are_split(spark, monkeypatch):
+    """Sizes are lowered to those of the test; a plain grid keeps the crowd in one cell."""
+    from peakflow.operators import denser, neighbors
+    monkeypatch.setattr(neighbors, "grid_factor", lambda locs, keys: locs.select(*keys, F.lit(1).alias("m")).distinct())
+    lowered = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k"}
+    before = {key: spark.conf.get(key) for key in lowered}
+    try:
+        for key, value in lowered.items():
+            spark.conf.set(key, value)
+        pts = spark.range(0, 6000, 1, 16).selectExpr(
+            "1L set_id", "id point_id", "if(id < 4000, rand(1), id * 10D) x", "rand(2) y", "1D cutoff")
+        dens = neighbors.location_density(neighbors.locations(pts.checkpoint(), ["set_id"]), ["set_id"])
+        for df in (dens, denser.within_side(dens.checkpoint(), ["set_id"])):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @pytest.mark.parametrize("bad", [dict(cutoff=0.0), dict(cutoff=float("inf")), dict(k=0),
                                  dict(delta_mode="nearest")])
 def test_density_peaks_rejects_bad_parameters(spark, bad):
