@@ -1,11 +1,11 @@
 """Main text of web pages by two passes of block rules.
 
-A page is cut into blocks.  The first pass looks at each block alone: its
-length, the share of it that is link text and the share of common function
-words decide most blocks.  The second pass gives the undecided ones, mostly
-short, the label of their nearest decided neighbour (of two equally near ones,
-main text wins).  Where the page marks its
-article, only blocks in there count, and they are kept unless they are links.
+A page is cut into blocks.  The first pass looks at each block alone: one that
+is mostly link text is left out, and a long one is main text in any language.
+The second pass gives the short ones the label of their nearest decided
+neighbour (of two equally near ones, main text wins); on a page without long
+blocks, all of them are main text.  Where the page marks its article, only
+blocks in there count, and they are kept unless they are links.
 """
 
 from __future__ import annotations
@@ -39,17 +39,10 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 SPACES = {"br", "td", "th"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Common function words of English, French, German and Spanish.
-STOP_WORDS = set("""
-    a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this
-    to was we were which will with you
-    au aux ce ces dans des du elle en est et il ils je la le les leur mais ne nous ou par pas pour que qui sa se ses son sur un une
-    als am auch auf aus bei das dass dem den der des die ein eine einen er es für hat ich im ist mit nicht noch sich sie sind so
-    und von war wie wir zu zum
-    al con de del el ella era ese esta este ha las lo los más mi muy no para pero por si sin su sus también y ya
-""".split())
-#: Words of a long block, share of link text in a menu, share of function words in prose.
-LONG, LINKED, PROSE = 15, 0.5, 0.25
+#: Up to two letters of scripts that put no spaces between words (Thai to Khmer, Chinese, Japanese); they count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,2}")
+#: Words of a long block, share of link text in a menu.
+LONG, LINKED = 15, 0.5
 
 
 class Block(NamedTuple):
@@ -63,6 +56,11 @@ def _is_marked(attributes: str) -> bool:
     return any(not MARKS.isdisjoint(re.split(r"[\s_-]+", "".join(found).lower())) for found in NAMES.findall(attributes))
 
 
+def next_block(tags: list[re.Match], i: int) -> int:
+    """The first tag after ``i`` that begins or ends a block."""
+    return next((j for j in range(i + 1, len(tags)) if (tags[j][2] or "").lower() in BLOCKS), len(tags))
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks in order, without what lies in elements around the main text."""
     page = HIDDEN.sub(" ", page)
@@ -101,7 +99,8 @@ def read_blocks(page: str) -> list[Block]:
             in_link = not tag[1]
         elif name and not tag[1] and name not in EMPTY:
             after = articles[bisect_left(articles, i)] if articles and articles[-1] >= i else len(tags)
-            end = closed.get(i, after if after < len(tags) else i)  # without an end tag, it reaches to the article at most
+            # Without an end tag, it reaches to the article at most, or else to the next block.
+            end = closed.get(i, after if after < len(tags) else next_block(tags, i))
             around = name in AROUND or name == "header" and not article or name not in ("html", "body") and _is_marked(tag[3])
             if around and end <= after:
                 skip = end
@@ -116,10 +115,7 @@ def judge(block: Block) -> bool | None:
         return False
     if block.inside:
         return True
-    words = block.text.lower().split()
-    if len(words) < LONG:
-        return None
-    return sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words) >= PROSE * len(words)
+    return len(block.text.split()) >= LONG or len(UNSPACED.findall(block.text)) >= LONG or None
 
 
 def main_text(page: str | None) -> str:
@@ -128,13 +124,15 @@ def main_text(page: str | None) -> str:
     if any(block.inside for block in blocks):
         blocks = [block for block in blocks if block.inside]
     labels = [judge(block) for block in blocks]
+    if True not in labels:
+        return "\n".join(block.text for block, label in zip(blocks, labels) if label is None)
     decided = [i for i, label in enumerate(labels) if label is not None]
     before, kept = 0, []
     for i, block in enumerate(blocks):
         while before + 1 < len(decided) and decided[before + 1] <= i:
             before += 1
         around = decided[before:before + 2]
-        nearest = min((abs(j - i) for j in around), default=0)
+        nearest = min(abs(j - i) for j in around)
         if any(labels[j] for j in around if abs(j - i) == nearest):
             kept.append(block.text)
     return "\n".join(kept)

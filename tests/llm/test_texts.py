@@ -70,6 +70,15 @@ def test_page_text(spark):
     assert [r.text for r in rows] == ["", "", ""]
 
 
+def test_page_text_without_article():
+    menu = "<ul><li><a href=/>Home</a></li></ul>"
+    polish = "Wczoraj wieczorem mieszkańcy miasta zobaczyli nad rzeką ogromne stado żurawi, które odpoczywało przed dalszą podróżą nad morze."
+    chinese = "昨天晚上，城里的居民在河边看到一大群鹤，它们正在休息，准备继续飞往海边过冬。"
+    for text in (polish, chinese, "alpha | beta | " * 10 + "end"):
+        assert main_text(f"{menu}<p>{text}</p>{menu}") == text
+    assert main_text(f"{menu}<h1>Closed</h1><p>Back on Monday.</p>{menu}") == "Closed\nBack on Monday."
+
+
 def test_shards_fit_and_lose_nothing(spark):
     rows = [(i if i % 3 else 0, "x" * (i % 97), i) for i in range(3000)] + [(None, None, -1), (7, "y" * 5000, -2)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard long").withColumnRenamed("shard", "n")
