@@ -21,10 +21,13 @@ from pyspark.sql.types import StringType
 
 from .batches import map_texts
 
-#: Elements that hold no readable text, removed before the page is read.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|iframe|svg|object)\b.*?(?:</\1\s*>|\Z)",
-                    re.I | re.S)
+#: Comments and elements whose content isn't read as part of the page, removed first.  Without an end tag, they reach to
+#: the page's end, as in browsers; an empty title or style may be written as one tag, as in images.
+HIDDEN = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:title|style)(?:\s[^>]*)?/>"
+                    r"|<(script|style|title|noscript|template|textarea|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)", re.I | re.S)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)")
+#: Elements without readable text, left out only if they have an end tag.
+PICTURES = {"svg", "object"}
 #: Elements around the main text.
 AROUND = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 #: Words in an element's class, id or role that mark it as not part of the main text.
@@ -68,7 +71,7 @@ def read_blocks(page: str) -> list[Block]:
     closed, stack = {}, []  # where each element that has its own end tag ends
     for i, tag in enumerate(tags):
         name = (tag[2] or "").lower()
-        if name and not tag[1] and name not in EMPTY:
+        if name and not tag[1] and name not in EMPTY and not (name == "svg" and tag[3].endswith("/")):
             stack.append((name, i))
         elif tag[1] and any(name == other for other, _ in stack):
             while (top := stack.pop())[0] != name:
@@ -98,6 +101,9 @@ def read_blocks(page: str) -> list[Block]:
         elif name == "a":
             in_link = not tag[1]
         elif name and not tag[1] and name not in EMPTY:
+            if name in PICTURES:
+                skip = closed.get(i, skip)
+                continue
             after = articles[bisect_left(articles, i)] if articles and articles[-1] >= i else len(tags)
             # Without an end tag, it reaches to the article at most, or else to the next block.
             end = closed.get(i, after if after < len(tags) else next_block(tags, i))

@@ -79,6 +79,13 @@ def test_page_text_without_article():
     assert main_text(f"{menu}<h1>Closed</h1><p>Back on Monday.</p>{menu}") == "Closed\nBack on Monday."
 
 
+def test_page_text_after_hidden_elements():
+    for hidden in ('<svg class="i"/>', "<svg-icon name=x></svg-icon>", "<title-bar></title-bar>", "<object-view/>", "<svg><title/><path d=x /></svg>", "<!-->",
+                   "<svg><svg><text>1</text></svg><text>2</text></svg>", "<object data=x>", "<script>'<p>'</script >", "<object><p>No film</p></object>"):
+        assert main_text(f"<p>One</p>{hidden}<p>Two</p>") == "One\nTwo", hidden
+    assert main_text("<p>One</p><script>let two = '<p>Two</p>'") == "One"
+
+
 def test_shards_fit_and_lose_nothing(spark):
     rows = [(i if i % 3 else 0, "x" * (i % 97), i) for i in range(3000)] + [(None, None, -1), (7, "y" * 5000, -2)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard long").withColumnRenamed("shard", "n")
