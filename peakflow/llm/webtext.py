@@ -11,7 +11,7 @@ blocks in there count, and they are kept unless they are links.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from html import unescape
 from typing import NamedTuple
 
@@ -30,11 +30,17 @@ TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)")
 PICTURES = {"svg", "object"}
 #: Elements around the main text.
 AROUND = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-#: Words in an element's class, id or role that mark it as not part of the main text.
+#: Words that mark an element as not part of the main text, if its class, id or role has a name made of them and words for layout.
 MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-         "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
-         "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+         "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "popup",
+         "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
+COMMENTS = {"comment", "comments", "disqus"}
+LAYOUT = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "global", "google", "icons", "inner", "items",
+          "left", "links", "list", "main", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "signup", "site", "slot",
+          "stories", "text", "top", "unit", "widget", "wrap", "wrapper"}
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADING = re.compile(r"\s*<(h[1-6])(?=[\s>])[^>]*>(.*?)</\1", re.I | re.S)
 ARTICLE = {"article", "main"}
 #: Elements that begin and end a block; other tags are part of the running text.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
@@ -54,14 +60,40 @@ class Block(NamedTuple):
     inside: bool  # in the article
 
 
-def _is_marked(attributes: str) -> bool:
-    """Whether the element's names say that it isn't part of the main text."""
-    return any(not MARKS.isdisjoint(re.split(r"[\s_-]+", "".join(found).lower())) for found in NAMES.findall(attributes))
+def read_marks(page: str, tag: re.Match) -> set[str]:
+    """Words in the element's names that say that it isn't part of the main text.
+
+    Headings and the ids that sections take from their headings speak of the topic, so they don't count.
+    """
+    found, element = set(), tag[2].lower()
+    if element in HEADINGS or element in ("html", "body"):
+        return found
+    for kind, *values in NAMES.findall(tag[3]):
+        for name in "".join(values).lower().split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words.isdisjoint(MARKS) or not words <= MARKS | LAYOUT:
+                continue
+            if kind.lower() == "id" and words <= MARKS - COMMENTS:
+                heading = HEADING.match(page, tag.end())
+                if element not in BLOCKS or heading and words <= set(re.findall(r"[^\W\d_]+", heading[2].lower())):
+                    continue
+            found |= words & MARKS
+    return found
 
 
-def next_block(tags: list[re.Match], i: int) -> int:
-    """The first tag after ``i`` that begins or ends a block."""
-    return next((j for j in range(i + 1, len(tags)) if (tags[j][2] or "").lower() in BLOCKS), len(tags))
+def count_unlinked(page: str, tags: list[re.Match], closed: dict[int, int]) -> list[int]:
+    """Characters outside of links and of elements around the main text, up to each tag and to the page's end."""
+    counts, total, in_link, skip, at = [], 0, False, -1, 0
+    for i, tag in enumerate(tags):
+        if i > skip and not in_link:
+            total += len(page[at:tag.start()].strip())
+        counts.append(total)
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name == "a":
+            in_link = not tag[1]
+        elif i > skip and name and not tag[1] and (name in PICTURES or name in AROUND and name != "form" or COMMENTS & read_marks(page, tag)):
+            skip = closed.get(i, skip)
+    return [*counts, total + len(page[at:].strip())]
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -77,9 +109,11 @@ def read_blocks(page: str) -> list[Block]:
             while (top := stack.pop())[0] != name:
                 pass
             closed[top[1]] = i
-    articles = [i for i, tag in enumerate(tags) if not tag[1] and (tag[2] or "").lower() in ARTICLE and not _is_marked(tag[3])]
+    articles = [i for i, tag in enumerate(tags) if not tag[1] and (tag[2] or "").lower() in ARTICLE and not read_marks(page, tag)]
+    borders = [*(i for i, tag in enumerate(tags) if (tag[2] or "").lower() in BLOCKS), len(tags)]  # tags between blocks
+    unlinked = None  # counted when first needed
     blocks, parts, linked = [], [], 0
-    article, in_link, skip = [], False, -1  # ends of open articles; the tag up to which everything is left out
+    article, in_link, skip = [], False, -1  # open articles; the tag up to which everything is left out
     at = 0
     for i, tag in enumerate([*tags, None]):
         if i > skip:
@@ -89,7 +123,7 @@ def read_blocks(page: str) -> list[Block]:
         at = tag.end() if tag else at
         name = (tag[2] or "").lower() if tag else "body"
         inside = bool(article)
-        article = [end for end in article if end > i]
+        article = [part for part in article if part.stop > i]
         if name in BLOCKS and i >= skip:
             if text := " ".join("".join(parts).split()):
                 blocks.append(Block(text, linked, inside))
@@ -106,12 +140,20 @@ def read_blocks(page: str) -> list[Block]:
                 continue
             after = articles[bisect_left(articles, i)] if articles and articles[-1] >= i else len(tags)
             # Without an end tag, it reaches to the article at most, or else to the next block.
-            end = closed.get(i, after if after < len(tags) else next_block(tags, i))
-            around = name in AROUND or name == "header" and not article or name not in ("html", "body") and _is_marked(tag[3])
+            border = borders[bisect_right(borders, i)]
+            end = closed.get(i, after if after < len(tags) else border)
+            marks = read_marks(page, tag)
+            around = name in AROUND or name == "header" and not article or marks
+            if around and end <= after and (name == "form" or marks and name not in AROUND and COMMENTS.isdisjoint(marks)):
+                # A form or marked element around most of the text is the page's frame.
+                unlinked = unlinked or count_unlinked(page, tags, closed)
+                low, high = (article[0].start, article[0].stop) if article else (0, len(tags))
+                last = closed.get(i, len(tags) if name == "form" else end)
+                around = name != "form" and border >= last or 2 * (unlinked[last] - unlinked[i]) <= unlinked[high] - unlinked[low]
             if around and end <= after:
                 skip = end
             elif name in ARTICLE:
-                article.append(closed.get(i, len(tags)))
+                article.append(range(i, closed.get(i, len(tags))))
     return blocks
 
 

@@ -86,6 +86,16 @@ def test_page_text_after_hidden_elements():
     assert main_text("<p>One</p><script>let two = '<p>Two</p>'") == "One"
 
 
+def test_page_text_in_marked_elements():
+    text = "<h2 id='social-policy'>Social policy</h2><p>One</p><section id='related-work'><p>Two</p></section><section id=menu><h3>2. Menu</h3><p>Three</p></section>"
+    extras = "<div class='ad-slot'>Buy</div><div class='site-sidebar'><p>Side</p></div><section id='comments'><h2>Comments</h2><p>Nice</p></section>"
+    found = "Social policy\nOne\nTwo\n2. Menu\nThree"
+    for start, end in (("<article>", "</article>"), ("<div class='has-sidebar'>", "</div>"), ("<form id=f>", "</form>"), ("<form>", ""), ("<div class='sidebar'>", "</div>"),
+                       ("<article><div class='promo wide'>", "</div></article>")):
+        assert main_text(f"<body>{start}{text}{extras}{end}<footer>{'Long footer. ' * 50}</footer>") == found, start
+    assert main_text("<p class=ad>Buy<p>One<p>Two") == "One\nTwo"
+
+
 def test_shards_fit_and_lose_nothing(spark):
     rows = [(i if i % 3 else 0, "x" * (i % 97), i) for i in range(3000)] + [(None, None, -1), (7, "y" * 5000, -2)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard long").withColumnRenamed("shard", "n")
