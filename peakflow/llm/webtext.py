@@ -5,13 +5,14 @@ is mostly link text is left out, and a long one is main text in any language.
 The second pass gives the short ones the label of their nearest decided
 neighbour (of two equally near ones, main text wins); on a page without long
 blocks, all of them are main text.  Where the page marks its article, only
-blocks in there count, and they are kept unless they are links.
+blocks in there count, and all are kept but lists of links.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -50,14 +51,15 @@ SPACES = {"br", "td", "th"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Up to two letters of scripts that put no spaces between words (Thai to Khmer, Chinese, Japanese); they count as a word.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,2}")
-#: Words of a long block, share of link text in a menu.
-LONG, LINKED = 15, 0.5
+#: Words of a long block, share of link text in a block of links, and the same in a whole list that is a menu.
+LONG, LINKED, MENU = 15, 0.5, 0.8
 
 
 class Block(NamedTuple):
     text: str
     linked: int  # characters of link text
     inside: bool  # in the article
+    listed: int  # the tag that begins the innermost list around it, or -1
 
 
 def read_marks(page: str, tag: re.Match) -> set[str]:
@@ -113,7 +115,7 @@ def read_blocks(page: str) -> list[Block]:
     borders = [*(i for i, tag in enumerate(tags) if (tag[2] or "").lower() in BLOCKS), len(tags)]  # tags between blocks
     unlinked = None  # counted when first needed
     blocks, parts, linked = [], [], 0
-    article, in_link, skip = [], False, -1  # open articles; the tag up to which everything is left out
+    article, lists, in_link, skip = [], [], False, -1  # open articles and lists; the tag up to which everything is left out
     at = 0
     for i, tag in enumerate([*tags, None]):
         if i > skip:
@@ -122,11 +124,11 @@ def read_blocks(page: str) -> list[Block]:
             linked += len(piece) * in_link
         at = tag.end() if tag else at
         name = (tag[2] or "").lower() if tag else "body"
-        inside = bool(article)
-        article = [part for part in article if part.stop > i]
+        inside, listed = bool(article), lists[-1].start if lists else -1
+        article, lists = ([part for part in opened if part.stop > i] for opened in (article, lists))
         if name in BLOCKS and i >= skip:
             if text := " ".join("".join(parts).split()):
-                blocks.append(Block(text, linked, inside))
+                blocks.append(Block(text, linked, inside, listed))
             parts, linked = [], 0
         if i < skip or not tag:
             continue
@@ -154,12 +156,22 @@ def read_blocks(page: str) -> list[Block]:
                 skip = end
             elif name in ARTICLE:
                 article.append(range(i, closed.get(i, len(tags))))
+            elif name in ("ul", "ol") and i in closed:
+                lists.append(range(i, closed[i]))
     return blocks
 
 
-def judge(block: Block) -> bool | None:
-    """Whether a block is main text, judged by itself; None if that can't be told."""
-    if block.linked > LINKED * len(block.text):
+def find_menus(blocks: list[Block]) -> set[int]:
+    """The lists that hold hardly anything but links."""
+    plain = Counter()
+    for block in blocks:
+        plain[block.listed] += MENU * len(block.text) - block.linked
+    return {listed for listed, rest in plain.items() if listed >= 0 and rest < 0}
+
+
+def judge(block: Block, menus: set[int]) -> bool | None:
+    """Whether a block is main text, judged without its neighbours; None if that can't be told."""
+    if block.linked > LINKED * len(block.text) and (not block.inside or block.listed in menus):
         return False
     if block.inside:
         return True
@@ -171,7 +183,8 @@ def main_text(page: str | None) -> str:
     blocks = read_blocks(page or "")
     if any(block.inside for block in blocks):
         blocks = [block for block in blocks if block.inside]
-    labels = [judge(block) for block in blocks]
+    menus = find_menus(blocks)
+    labels = [judge(block, menus) for block in blocks]
     if True not in labels:
         return "\n".join(block.text for block, label in zip(blocks, labels) if label is None)
     decided = [i for i, label in enumerate(labels) if label is not None]

@@ -96,6 +96,13 @@ def test_page_text_in_marked_elements():
     assert main_text("<p class=ad>Buy<p>One<p>Two") == "One\nTwo"
 
 
+def test_links_in_article():
+    menu = "<ul><li><a href=#a>First part</a></li><li><a href=#b>Second part</a></li></ul>"
+    sources = "<ol><li>Smith, J. (2004). <a href=x>A study of cranes</a>.</li><li>Own notes</li></ol>"
+    found = main_text(f"<article><h2><a href=#x>Heading</a></h2>{menu}<p><a href=y>Full study</a></p>{sources}</article>")
+    assert found == "Heading\nFull study\nSmith, J. (2004). A study of cranes.\nOwn notes"
+
+
 def test_shards_fit_and_lose_nothing(spark):
     rows = [(i if i % 3 else 0, "x" * (i % 97), i) for i in range(3000)] + [(None, None, -1), (7, "y" * 5000, -2)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard long").withColumnRenamed("shard", "n")
