@@ -83,7 +83,19 @@ def read_marks(page: str, tag: re.Match) -> set[str]:
     return found
 
 
-def count_unlinked(page: str, tags: list[re.Match], closed: dict[int, int]) -> list[int]:
+def has_free_article(tags: list[re.Match], closed: dict[int, int], marks: dict[int, set[str]]) -> bool:
+    """Whether an article lies outside of all elements around the main text; a form can be around all of it."""
+    skip = -1
+    for i in marks:
+        name = tags[i][2].lower()
+        if i > skip and (marks[i] or name == "header" or name in AROUND and name != "form"):
+            skip = closed.get(i, skip)
+        elif i > skip and name in ARTICLE:
+            return True
+    return False
+
+
+def count_unlinked(page: str, tags: list[re.Match], closed: dict[int, int], marks: dict[int, set[str]]) -> list[int]:
     """Characters outside of links and of elements around the main text, up to each tag and to the page's end."""
     counts, total, in_link, skip, at = [], 0, False, -1, 0
     for i, tag in enumerate(tags):
@@ -93,13 +105,16 @@ def count_unlinked(page: str, tags: list[re.Match], closed: dict[int, int]) -> l
         at, name = tag.end(), (tag[2] or "").lower()
         if name == "a":
             in_link = not tag[1]
-        elif i > skip and name and not tag[1] and (name in PICTURES or name in AROUND and name != "form" or COMMENTS & read_marks(page, tag)):
+        elif i > skip and i in marks and (name in PICTURES or name in AROUND and name != "form" or COMMENTS & marks[i]):
             skip = closed.get(i, skip)
     return [*counts, total + len(page[at:].strip())]
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, without what lies in elements around the main text."""
+def read_blocks(page: str, framed: bool = False) -> list[Block]:
+    """The page's blocks in order, without what lies in elements around the main text.
+
+    If ``framed`` is set, such elements stay where they hold an article.  That is tried if nothing is left without them.
+    """
     page = HIDDEN.sub(" ", page)
     tags = list(TAG.finditer(page))
     closed, stack = {}, []  # where each element that has its own end tag ends
@@ -111,7 +126,9 @@ def read_blocks(page: str) -> list[Block]:
             while (top := stack.pop())[0] != name:
                 pass
             closed[top[1]] = i
-    articles = [i for i, tag in enumerate(tags) if not tag[1] and (tag[2] or "").lower() in ARTICLE and not read_marks(page, tag)]
+    marks = {i: read_marks(page, tag) for i, tag in enumerate(tags) if tag[2] and not tag[1] and tag[2].lower() not in EMPTY}
+    articles = [i for i in marks if tags[i][2].lower() in ARTICLE and not marks[i]]
+    free = has_free_article(tags, closed, marks)
     borders = [*(i for i, tag in enumerate(tags) if (tag[2] or "").lower() in BLOCKS), len(tags)]  # tags between blocks
     unlinked = None  # counted when first needed
     blocks, parts, linked = [], [], 0
@@ -140,24 +157,25 @@ def read_blocks(page: str) -> list[Block]:
             if name in PICTURES:
                 skip = closed.get(i, skip)
                 continue
-            after = articles[bisect_left(articles, i)] if articles and articles[-1] >= i else len(tags)
-            # Without an end tag, it reaches to the article at most, or else to the next block.
             border = borders[bisect_right(borders, i)]
-            end = closed.get(i, after if after < len(tags) else border)
-            marks = read_marks(page, tag)
-            around = name in AROUND or name == "header" and not article or marks
-            if around and end <= after and (name == "form" or marks and name not in AROUND and COMMENTS.isdisjoint(marks)):
+            end = closed.get(i, border)  # without an end tag, it reaches to the next block
+            around = name in AROUND or name == "header" and not article or marks[i]
+            if around and (framed or name == "form") and bisect_left(articles, i) < bisect_left(articles, end):
+                around = False
+            elif around and (article or not free) and (name == "form" or marks[i] and name not in AROUND and COMMENTS.isdisjoint(marks[i])):
                 # A form or marked element around most of the text is the page's frame.
-                unlinked = unlinked or count_unlinked(page, tags, closed)
+                unlinked = unlinked or count_unlinked(page, tags, closed, marks)
                 low, high = (article[0].start, article[0].stop) if article else (0, len(tags))
                 last = closed.get(i, len(tags) if name == "form" else end)
                 around = name != "form" and border >= last or 2 * (unlinked[last] - unlinked[i]) <= unlinked[high] - unlinked[low]
-            if around and end <= after:
+            if around:
                 skip = end
             elif name in ARTICLE:
                 article.append(range(i, closed.get(i, len(tags))))
             elif name in ("ul", "ol") and i in closed:
                 lists.append(range(i, closed[i]))
+    if not blocks and articles and not free and not framed:
+        return read_blocks(page, framed=True)
     return blocks
 
 

@@ -103,6 +103,17 @@ def test_links_in_article():
     assert found == "Heading\nFull study\nSmith, J. (2004). A study of cranes.\nOwn notes"
 
 
+def test_articles_around_the_main_text_of_a_page():
+    teasers = f"<article><p>{'Teaser. ' * 40}</p></article>"
+    extras = [f"<aside>{teasers}</aside>", f"<section id='comments'>{teasers}</section>", f"<div class='related-posts'>{teasers}</div>"]
+    for extra in extras:
+        for page in ("<article><p>One</p></article>{}", "{}<main><p>One</p></main>", "<form><article><p>One</p></article></form>{}", "<article><aside>Side<p>One</p></article>{}"):
+            assert main_text(page.format(extra)) == "One", page
+    for extra in extras[:2]:
+        assert main_text(f"<main><p>One</p>{extra}</main>") == main_text(f"<div><p>One</p></div>{extra}") == "One"
+    assert main_text("<aside><article>One</article></aside>") == "One"
+
+
 def test_shards_fit_and_lose_nothing(spark):
     rows = [(i if i % 3 else 0, "x" * (i % 97), i) for i in range(3000)] + [(None, None, -1), (7, "y" * 5000, -2)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard long").withColumnRenamed("shard", "n")
