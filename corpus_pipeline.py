@@ -16,7 +16,7 @@ from peakflow.llm.langid import UNKNOWN, fit_languages, identify
 from peakflow.llm.simhash import fingerprint, near_duplicates
 from peakflow.session import run_folder, write_table
 
-#: Probability below which a document's language counts as unclear.
+#: Probability from which a document's language is clear enough to fill it in.
 SURE = 0.5
 #: Ids that are sent to every executor; more are joined by a shuffle.
 BROADCAST = 1_000_000
@@ -29,13 +29,10 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a clear language; where ``lang`` is missing, it is filled in.
-
-    Texts without letters go, and so do those that no language fits well.
-    """
+    """Documents with letters; where ``lang`` is missing, it is filled in if it is clear."""
     found = identify(docs, fit_languages(docs), keep_text=True)
-    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= SURE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    kept = found.where(F.col("lang_pred") != UNKNOWN)
+    return kept.withColumn("lang", F.coalesce("lang", F.when(F.col("score") >= SURE, F.col("lang_pred")))).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
