@@ -6,7 +6,7 @@ writes it to the shared folder and reads it back as the next stage's docs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakflow.llm import queries
@@ -18,14 +18,19 @@ from peakflow.session import run_folder, write_table
 
 #: Probability from which a document's language is clear enough to fill it in.
 SURE = 0.5
-#: Ids that are sent to every executor; more are joined by a shuffle.
+#: Row keys that are sent to every executor; more are joined by a shuffle.
 BROADCAST = 1_000_000
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is in ``ids``; a null doc_id stays."""
-    ids = write_table(ids.select("doc_id").distinct(), run_folder(docs.sparkSession, "dropped"))
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST else ids, "doc_id", "left_anti")
+def row_key() -> Column:
+    """What tells rows apart, also those without a doc_id or with a shared one; ordered by doc_id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose key is in the column ``key`` of ``keys``."""
+    keys = write_table(keys.select("key").distinct(), run_folder(docs.sparkSession, "dropped"))
+    return docs.withColumn("key", row_key()).join(F.broadcast(keys) if keys.count() <= BROADCAST else keys, "key", "left_anti").drop("key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,21 +41,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest doc_id, from each group of near duplicates.
-
-    Rows that share a doc_id count as the same document.
-    """
-    marked = write_table(fingerprint(docs.select("doc_id", "text")), run_folder(spark, "simhash"))
-    kept = without(docs, near_duplicates(marked).where("doc_id != component_id"))
-    if marked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+    """One document, that of the smallest doc_id, from each group of near duplicates."""
+    marked = write_table(fingerprint(docs.select(row_key().alias("key"), "text")), run_folder(spark, "simhash"))
+    kept = without(docs, near_duplicates(marked, doc_id="key").where("key != component_id"))
+    if marked.groupBy("key").count().where("count > 1").isEmpty():
         return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    return kept.withColumn("key", row_key()).dropDuplicates(["key"]).drop("key")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    found = find_contamination(docs, queries.table(spark, folder, "benchmark"))
-    return without(docs, found.where(queries.is_contaminated()))
+    found = find_contamination(docs.select(row_key().alias("key"), "text"), queries.table(spark, folder, "benchmark"), doc_id="key")
+    return without(docs, found.where(queries.is_contaminated()).withColumnRenamed("doc_id", "key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,3 +11,15 @@ def test_unclear_languages_stay(spark):
     docs = spark.createDataFrame([*rows, (101, "en", "12 !"), (102, "en", None)], "doc_id long, lang string, text string")
     kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {i: lang for i, lang, _ in rows}
+
+
+def test_rows_without_an_id_of_their_own(spark, scratch):
+    passage, *texts = (" ".join(f"{name}{i}" for i in range(60)) for name in "pabcd")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, passage), (None, texts[0]), (None, texts[0]), (7, texts[1]), (7, texts[2]), (7, passage), (8, texts[2]), (None, texts[1]), (9, texts[3]), (9, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    clean = [(None, texts[0]), (7, texts[1]), (7, texts[2]), (9, texts[3])]
+    assert sorted(map(str, single.collect())) == sorted(map(str, spark.createDataFrame([*clean, (7, passage)], docs.schema).collect()))
+    found = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch)
+    assert sorted(map(str, found.collect())) == sorted(str(r) for r in docs.collect() if r.text != passage)
