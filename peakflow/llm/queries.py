@@ -11,7 +11,9 @@ from ..session import run_folder, write_table
 from .bpe import encode_decode
 from .contamination import find_contamination
 from .counts import count_tokens
+from .infill import fill_in_middle, restored
 from .langid import fit_languages, identify
+from .quality import COUNTS, judge_quality, with_counts
 from .shards import write_shards
 from .simhash import fingerprint, near_duplicates
 from .tokenfile import read_token_file, with_checksum, write_token_file
@@ -91,3 +93,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     row = F.struct("_metadata.file_path", "_metadata.row_index")
     return write_shards(documents, run_folder(spark, "shards"), limit=64 << 20, row=row).select("doc_id", "shard", "n_bytes")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it passes fixed rules and resembles documents that were labelled good."""
+    counted = write_table(with_counts(table(spark, folder, "documents").select("doc_id", "text")), run_folder(spark, "counts"))
+    judged = judge_quality(counted, table(spark, folder, "labels"))
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "score")
+
+
+def document_infill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged to fill in its middle, with digests of the result and of the text restored from it."""
+    documents = table(spark, folder, "documents").select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n"), "text")
+    arranged = fill_in_middle(documents)
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
