@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ..functions import unit_hash
 from .batches import map_texts, prepare
 
 SYMBOLS = "#*$%&|<>"
@@ -128,14 +129,16 @@ def base_failed():
 def with_scores(counted: DataFrame, trees: int = 100, sample: int = 512, seed: int = 0) -> DataFrame:
     """``counted`` with ``score``: how unusual a document's rates are.
 
-    The forest grows from ``trees * sample`` rows at most, those of the smallest
-    hashes; documents that fail the base rules aren't among them.  Rows that
-    are equal in all counts score equally.
+    The forest grows from about ``trees * sample`` different rows at most, chosen
+    by their hash; documents that fail the base rules aren't among them, and copies
+    count once.  Rows that are equal in all counts score equally.
     """
     spark = counted.sparkSession
     prepare(spark)
     usable = counted.where(~base_failed()).select(*COUNTS)
-    rows = usable.orderBy(F.xxhash64(F.lit(seed), *COUNTS), *COUNTS).limit(trees * sample).collect()
+    different = usable.agg(F.approx_count_distinct(F.xxhash64(*COUNTS))).first()[0]
+    share = trees * sample / max(different, 1)
+    rows = sorted(usable.where(unit_hash(seed, F.xxhash64(*COUNTS)) < share).distinct().collect())
     if not rows:
         return counted.withColumn("score", F.lit(0.0))
     forest = spark.sparkContext.broadcast(IsolationForest(rates(np.array(rows)), trees, sample, seed))

@@ -26,7 +26,9 @@ from .batches import map_texts
 #: the page's end, as in browsers; an empty title or style may be written as one tag, as in images.
 HIDDEN = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:title|style)(?:\s[^>]*)?/>"
                     r"|<(script|style|title|noscript|template|textarea|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)", re.I | re.S)
-TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)")
+#: A tag with its name and attributes, whose quoted values may hold a ``>``, or a declaration.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""")
+HREF, ANCHOR = (re.compile(rf"(?<![\w-])(?:{name})\s*=", re.I) for name in ("href", "name|id"))
 #: Elements without readable text, left out only if they have an end tag.
 PICTURES = {"svg", "object"}
 #: Elements around the main text.
@@ -60,6 +62,7 @@ class Block(NamedTuple):
     linked: int  # characters of link text
     inside: bool  # in the article
     listed: int  # the tag that begins the innermost list around it, or -1
+    heading: bool = False
 
 
 def read_marks(page: str, tag: re.Match) -> set[str]:
@@ -95,17 +98,28 @@ def has_free_article(tags: list[re.Match], closed: dict[int, int], marks: dict[i
     return False
 
 
-def count_unlinked(page: str, tags: list[re.Match], closed: dict[int, int], marks: dict[int, set[str]]) -> list[int]:
+def find_links(tags: list[re.Match], closed: dict[int, int], borders: list[int]) -> bytearray:
+    """Whether the text before each tag belongs to a link.
+
+    A link without an end tag stops at the next block or link; a mere anchor isn't one.
+    """
+    linked, stop = bytearray(len(tags) + 1), -1
+    for i, tag in enumerate(tags):
+        linked[i] = i <= stop
+        if (tag[2] or "").lower() == "a":
+            stop = closed.get(i, borders[bisect_right(borders, i)]) if not tag[1] and (HREF.search(tag[3]) or not ANCHOR.search(tag[3])) else -1
+    return linked
+
+
+def count_unlinked(page: str, tags: list[re.Match], closed: dict[int, int], marks: dict[int, set[str]], links: bytearray) -> list[int]:
     """Characters outside of links and of elements around the main text, up to each tag and to the page's end."""
-    counts, total, in_link, skip, at = [], 0, False, -1, 0
+    counts, total, skip, at = [], 0, -1, 0
     for i, tag in enumerate(tags):
-        if i > skip and not in_link:
+        if i > skip and not links[i]:
             total += len(page[at:tag.start()].strip())
         counts.append(total)
         at, name = tag.end(), (tag[2] or "").lower()
-        if name == "a":
-            in_link = not tag[1]
-        elif i > skip and i in marks and (name in PICTURES or name in AROUND and name != "form" or COMMENTS & marks[i]):
+        if i > skip and i in marks and (name in PICTURES or name in AROUND and name != "form" or COMMENTS & marks[i]):
             skip = closed.get(i, skip)
     return [*counts, total + len(page[at:].strip())]
 
@@ -117,14 +131,16 @@ def read_blocks(page: str, framed: bool = False) -> list[Block]:
     """
     page = HIDDEN.sub(" ", page)
     tags = list(TAG.finditer(page))
-    closed, stack = {}, []  # where each element that has its own end tag ends
+    closed, stack, opened = {}, [], Counter()  # where each element that has its own end tag ends; open elements and how many of each name
     for i, tag in enumerate(tags):
         name = (tag[2] or "").lower()
         if name and not tag[1] and name not in EMPTY and not (name == "svg" and tag[3].endswith("/")):
             stack.append((name, i))
-        elif tag[1] and any(name == other for other, _ in stack):
+            opened[name] += 1
+        elif tag[1] and opened[name]:
             while (top := stack.pop())[0] != name:
-                pass
+                opened[top[0]] -= 1
+            opened[name] -= 1
             closed[top[1]] = i
     marks = {i: read_marks(page, tag) for i, tag in enumerate(tags) if tag[2] and not tag[1] and tag[2].lower() not in EMPTY}
     articles = [i for i in marks if tags[i][2].lower() in ARTICLE and not marks[i]]
@@ -132,27 +148,26 @@ def read_blocks(page: str, framed: bool = False) -> list[Block]:
     borders = [*(i for i, tag in enumerate(tags) if (tag[2] or "").lower() in BLOCKS), len(tags)]  # tags between blocks
     unlinked = None  # counted when first needed
     blocks, parts, linked = [], [], 0
-    article, lists, in_link, skip = [], [], False, -1  # open articles and lists; the tag up to which everything is left out
+    links, heading = find_links(tags, closed, borders), False
+    article, lists, skip = [], [], -1  # open articles and lists; the tag up to which everything is left out
     at = 0
     for i, tag in enumerate([*tags, None]):
         if i > skip:
             piece = unescape(page[at:tag.start() if tag else len(page)])
             parts.append(piece)
-            linked += len(piece) * in_link
+            linked += len(piece) * links[i]
         at = tag.end() if tag else at
         name = (tag[2] or "").lower() if tag else "body"
         inside, listed = bool(article), lists[-1].start if lists else -1
-        article, lists = ([part for part in opened if part.stop > i] for opened in (article, lists))
+        article, lists = ([part for part in around if part.stop > i] for around in (article, lists))
         if name in BLOCKS and i >= skip:
             if text := " ".join("".join(parts).split()):
-                blocks.append(Block(text, linked, inside, listed))
-            parts, linked = [], 0
+                blocks.append(Block(text, linked, inside, listed, heading))
+            parts, linked, heading = [], 0, name in HEADINGS and not tag[1]
         if i < skip or not tag:
             continue
         if name in SPACES:
             parts.append(" ")
-        elif name == "a":
-            in_link = not tag[1]
         elif name and not tag[1] and name not in EMPTY:
             if name in PICTURES:
                 skip = closed.get(i, skip)
@@ -164,7 +179,7 @@ def read_blocks(page: str, framed: bool = False) -> list[Block]:
                 around = False
             elif around and (article or not free) and (name == "form" or marks[i] and name not in AROUND and COMMENTS.isdisjoint(marks[i])):
                 # A form or marked element around most of the text is the page's frame.
-                unlinked = unlinked or count_unlinked(page, tags, closed, marks)
+                unlinked = unlinked or count_unlinked(page, tags, closed, marks, links)
                 low, high = (article[0].start, article[0].stop) if article else (0, len(tags))
                 last = closed.get(i, len(tags) if name == "form" else end)
                 around = name != "form" and border >= last or 2 * (unlinked[last] - unlinked[i]) <= unlinked[high] - unlinked[low]
@@ -190,7 +205,7 @@ def find_menus(blocks: list[Block]) -> set[int]:
 def judge(block: Block, menus: set[int]) -> bool | None:
     """Whether a block is main text, judged without its neighbours; None if that can't be told."""
     if block.linked > LINKED * len(block.text) and (not block.inside or block.listed in menus):
-        return False
+        return None if block.heading and block.listed not in menus else False
     if block.inside:
         return True
     return len(block.text.split()) >= LONG or len(UNSPACED.findall(block.text)) >= LONG or None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -103,6 +104,22 @@ def test_links_in_article():
     assert found == "Heading\nFull study\nSmith, J. (2004). A study of cranes.\nOwn notes"
 
 
+def test_markup_and_links_in_main_text():
+    assert main_text('<p><img alt="a > b">Text <b title=\'x>y\' id="">more</b> a<b</p>') == "Text more a"
+    prose = "This is a long text with the usual words that are in it, and it was written for you so that it is found."
+    for anchor in ('<a name="top">', "<a name=top></a>", "<a id='x'>"):
+        assert main_text(f"{anchor}<h2>{anchor}Title</h2><p>{anchor}{prose}</p><p>{prose}") == f"Title\n{prose}\n{prose}"
+    assert main_text(f"<h2><a href=#x>Title</a></h2><p>{prose}</p><p><a href=y>Next page<p>{prose}</p>") == f"Title\n{prose}\n{prose}"
+    assert main_text(f"<p>{prose}</p><a href=x><div>{prose}</div></a>") == prose
+
+
+def test_long_page_without_end_tags():
+    page = "<p>one <a href=x>two</a> three" * 170_000
+    start = time.process_time()
+    assert main_text(page).count("\n") == 169_999
+    assert time.process_time() - start < 60
+
+
 def test_articles_around_the_main_text_of_a_page():
     teasers = f"<article><p>{'Teaser. ' * 40}</p></article>"
     extras = [f"<aside>{teasers}</aside>", f"<section id='comments'>{teasers}</section>", f"<div class='related-posts'>{teasers}</div>"]
