@@ -19,7 +19,7 @@ def split_tables(src: str, dst: str, streamed: str, parts: int, seed: int = 3) -
     os.makedirs(dst, exist_ok=True)
     for name in ["points", "point_sets", "point_lines", "point_edits", "cluster_requests"]:
         if name != streamed:
-            shutil.copy(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
+            shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
     t = pq.read_table(f"{src}/{streamed}.parquet")
     t = t.take(np.random.default_rng(seed).permutation(t.num_rows))
     folder = f"{dst}/{streamed}.parquet"
