@@ -18,24 +18,25 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder, write_table
 
-#: A word: ASCII letters and digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Entries that are looked up at once; each such block is small enough to send to every executor.
-BLOCK = 200_000
+#: Everything that isn't part of a word: ASCII but for letters and digits.
+BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+#: Bytes of entries that are looked up at once; each such block is small enough to send to every executor.
+BLOCK = 64 << 20
 
 
-def words(text: Column) -> Column:
-    """The words of a text in order; none if it is null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+def plain_words(text: Column) -> Column:
+    """The words of a text in order, ASCII letters lowered, with one space between them; empty if it is null."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), BETWEEN + ascii_uppercase, " " * len(BETWEEN) + ascii_lowercase)
+    return F.array_join(F.array_remove(F.split(spaced, " "), ""), " ")
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def words(plain: Column) -> Column:
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _shingle(at: Column, size: int) -> Column:
-    """The shingle of ``words`` that begins at a position, as a key: all letters lowered."""
-    return F.lower(F.concat_ws(" ", *[F.get("words", at + i) for i in range(size)]))
+    """The shingle of ``words`` that begins at a position."""
+    return F.concat_ws(" ", *[F.get("words", at + i) for i in range(size)])
 
 
 def _lookup(documents: DataFrame, entries: DataFrame, sizes: list[int]) -> DataFrame:
@@ -43,7 +44,8 @@ def _lookup(documents: DataFrame, entries: DataFrame, sizes: list[int]) -> DataF
 
     Entries are taken in blocks that fit in memory, so their number has no limit.
     """
-    blocks = -(-entries.count() // BLOCK)
+    size = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
+    blocks = -(-size // BLOCK)
     # The outer form lets the words be found once; the inner one tests them beforehand.
     places = documents.select("*", F.posexplode_outer("words").alias("at", "_word"))
     key = _shingle(F.col("at"), sizes[0]) if len(sizes) == 1 else F.explode(
@@ -62,7 +64,7 @@ def window_index(benchmark: DataFrame, documents: DataFrame, item_id: str, text:
     are one shingle.  Windows with a shingle that no document has are left out.
     """
     n = F.size("words")
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), words(lower_ascii(F.col(text))).alias("words")) \
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), words(plain_words(F.col(text))).alias("words")) \
         .where(n > 0).distinct() \
         .withColumn("length", F.least(n, F.lit(window))).withColumn("size", F.least("length", F.lit(shingle)))
     places = items.select("*", F.explode(F.sequence(F.lit(0), n - F.col("size"))).alias("offset"))
@@ -97,8 +99,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     """
     # Rows with the same id and text are found together.
     key = [F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("hash")]
-    source = documents.select(*key, words(F.col(text)).alias("words"))
-    every = source.select("doc_id", "hash", F.size("words").cast("long").alias("n_words"))
+    # Texts are cut into words once; the searches read the stored words.
+    plain = documents.select(*key, plain_words(F.col(text)).alias("plain"))
+    plain = write_table(plain.withColumn("n_words", F.size(words(F.col("plain"))).cast("long")), run_folder(documents.sparkSession, "words"))
+    every = plain.select("doc_id", "hash", "n_words")
+    source = plain.select("doc_id", "hash", words(F.col("plain")).alias("words"))
     index, sizes = window_index(benchmark, source, item_id, item_text, window, shingle)
     none = F.array().cast("array<string>")
     if not sizes or index.isEmpty():
@@ -112,7 +117,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str =
 
     def occurs(w: Column) -> Column:
         start, length = F.col("shift") + w["start"], w["length"]
-        same = lower_ascii(F.concat_ws(" ", F.slice("around", start - F.col("low") + 1, length))) == w["content"]
+        same = F.concat_ws(" ", F.slice("around", start - F.col("low") + 1, length)) == w["content"]
         return F.when((start >= 0) & (start + length <= F.col("n")), same).otherwise(False)
 
     # The windows of one entry all hold its shingle, so those that occur together cover one span.

@@ -50,7 +50,7 @@ def test_contamination_equals_brute_force(spark):
     items += [(90, None), (91, "..."), (92, items[3][1]), (92, items[4][1])]
     docs = [(1, None), (2, ""), (3, "É"), (3, "É")]
     for i in range(60):
-        parts = [" ".join(rng.choice("a b c d é É g".split()) for _ in range(rng.randrange(30))), rng.choice(items)[1] or "", "A, b"]
+        parts = [rng.choice((" ", "\0", "-\x7f", "\u00a0")).join(rng.choice("a b c d é É g".split()) for _ in range(rng.randrange(30))), rng.choice(items)[1] or "", "A, b"]
         docs.append((i + 10, "; ".join(rng.sample(parts, 3))))
     for chosen in (items, items[:1] + [(5, " ".join("abcdefghijklmnopq"))]):
         found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string").withColumn("words", F.lit(1)),
