@@ -34,14 +34,20 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters; where ``lang`` is missing, it is filled in if it is clear."""
+    """Documents with letters; where ``lang`` is missing, it is filled in if it is clear.
+
+    Null texts go.  Repeated rows stay, as do all texts with letters if no row has a ``lang`` to learn from.
+    """
     found = identify(docs, fit_languages(docs), keep_text=True)
-    kept = found.where(F.col("lang_pred") != UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", F.when(F.col("score") >= SURE, F.col("lang_pred")))).select(docs.columns)
+    kept = found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", F.when((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= SURE), F.col("lang_pred")))).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest doc_id, from each group of near duplicates."""
+    """One document, that of the smallest doc_id, from each group of near duplicates.
+
+    Null and empty texts are one group, and so are repeated rows.
+    """
     marked = write_table(fingerprint(docs.select(row_key().alias("key"), "text")), run_folder(spark, "simhash"))
     kept = without(docs, near_duplicates(marked, doc_id="key").where("key != component_id"))
     if marked.groupBy("key").count().where("count > 1").isEmpty():
@@ -50,13 +56,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't consist of benchmark passages to a twentieth or more."""
+    """Documents that don't consist of benchmark passages to a twentieth or more; null texts stay."""
     found = find_contamination(docs.select(row_key().alias("key"), "text"), queries.table(spark, folder, "benchmark"), doc_id="key")
     return without(docs, found.where(queries.is_contaminated()).withColumnRenamed("doc_id", "key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, the token ids of the whole text, and what they decode to."""
+    """doc_id, the token ids of the whole text, and what they decode to; null texts have none."""
     return encode_decode(docs.select("doc_id", "text"), queries.tokenizer("word_bpe_49k.json"))
 
 
