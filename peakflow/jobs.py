@@ -20,7 +20,7 @@ from peakflow.operators.peaks import mark_centers, select_centers as _select
 from peakflow.plans import approx, compare, deliveries, halo, newpoints, reports, sets, sweeps
 from peakflow.plans.cluster import LABELLED_COLUMNS, cluster_groups, max_k
 from peakflow.plans.stages import StageStore
-from peakflow.session import file_versions, run_folder, stable_folder, write_table
+from peakflow.session import file_versions, run_folder, stable_folder, stored, write_table
 from peakflow.sources import edits as E
 from peakflow.sources import lines as L
 from peakflow.sources import points as P
@@ -95,7 +95,7 @@ def resolve_cluster_requests(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_point_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Parse delivered files; write parsed points and quarantine invalid lines."""
     out = run_folder(spark, "ingest_point_lines")
-    cl = L.classify_lines(_read(spark, tables, "point_lines")).checkpoint()
+    cl = L.classify_lines(_read(spark, tables, "point_lines")).transform(stored)
     write_table(L.invalid_lines(cl), f"{out}/quarantine")
     return write_table(L.parsed_points(cl), f"{out}/parsed")
 
@@ -108,8 +108,8 @@ def file_ingest_report(spark: SparkSession, tables: str) -> DataFrame:
 def apply_point_edits(spark: SparkSession, tables: str) -> DataFrame:
     """Merge edits into the clean table; write the new point table and the ignored edits."""
     out = run_folder(spark, "apply_point_edits")
-    clean = _clean(spark, tables).checkpoint()
-    cl = E.classify_edits(_read(spark, tables, "point_edits"), clean).checkpoint()
+    clean = _clean(spark, tables).transform(stored)
+    cl = E.classify_edits(_read(spark, tables, "point_edits"), clean).transform(stored)
     write_table(E.ignored_edits(cl), f"{out}/quarantine")
     return write_table(E.apply_edits(clean, E.latest_valid_edits(cl)), f"{out}/points")
 
@@ -129,12 +129,12 @@ def local_density(spark: SparkSession, tables: str, include_self: bool = True) -
 
 def nearest_denser(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest strictly denser point of each clean point, at any distance."""
-    return sets.set_nearest_denser(_clean(spark, tables).checkpoint(), _read(spark, tables, "point_sets"))
+    return sets.set_nearest_denser(_clean(spark, tables).transform(stored), _read(spark, tables, "point_sets"))
 
 
 def farthest_distance(spark: SparkSession, tables: str) -> DataFrame:
     """Distance from each clean point to the farthest point of its set."""
-    return sets.set_farthest(_clean(spark, tables).checkpoint())
+    return sets.set_farthest(_clean(spark, tables).transform(stored))
 
 
 def density_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,13 +142,13 @@ def density_profile(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "density_profile")
     ps = _read(spark, tables, "point_sets")
     write_table(skipped_sets(ps, need_k=False), f"{out}/skipped")
-    prof = sets.set_profile(_clean(spark, tables).checkpoint(), ps)
+    prof = sets.set_profile(_clean(spark, tables).transform(stored), ps)
     return write_table(prof, f"{out}/profile")
 
 
 def _profile_table(spark: SparkSession, tables: str) -> DataFrame:
     ps = _read(spark, tables, "point_sets")
-    return sets.set_profile(_clean(spark, tables).checkpoint(), ps).checkpoint()
+    return sets.set_profile(_clean(spark, tables).transform(stored), ps).transform(stored)
 
 
 def select_centers(spark: SparkSession, tables: str) -> DataFrame:
@@ -178,9 +178,9 @@ def inherit_label_step(spark: SparkSession, tables: str, rounds: int = 1) -> Dat
     prof = _profile_table(spark, tables).join(params.select("set_id", "k"), KEYS)
     centers = _select(prof, KEYS, "k", max(max_k(params), 1))
     st = mark_centers(prof.select("set_id", "point_id", "parent_id"), centers, KEYS).select(
-        "set_id", "point_id", "parent_id", "cluster").checkpoint()
+        "set_id", "point_id", "parent_id", "cluster").transform(stored)
     for _ in range(rounds):
-        st = inherit_label(st, KEYS).checkpoint()
+        st = inherit_label(st, KEYS).transform(stored)
     return st.select("set_id", "point_id", F.col("cluster").cast("int"))
 
 
@@ -193,7 +193,7 @@ def cluster_sets(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "cluster_sets")
     ps = _read(spark, tables, "point_sets")
     write_table(skipped_sets(ps, need_k=True), f"{out}/skipped")
-    lab = sets.cluster_sets(_clean(spark, tables).checkpoint(), ps).select(*CLUSTER_COLUMNS)
+    lab = sets.cluster_sets(_clean(spark, tables).transform(stored), ps).select(*CLUSTER_COLUMNS)
     return write_table(lab, f"{out}/labelled", partition_by=["set_id"]).select(*CLUSTER_COLUMNS)
 
 
@@ -226,7 +226,7 @@ def cluster_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def list_centers(spark: SparkSession, tables: str) -> DataFrame:
     """Centres with scores and cluster sizes."""
-    return _list_centers(_labelled(spark, tables).checkpoint(), KEYS)
+    return _list_centers(_labelled(spark, tables).transform(stored), KEYS)
 
 
 def unassigned_points(spark: SparkSession, tables: str) -> DataFrame:
@@ -247,7 +247,7 @@ def spatial_map(spark: SparkSession, tables: str, cells: int = 100) -> DataFrame
 def density_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Distribution of densities per set."""
     ps = _read(spark, tables, "point_sets")
-    return reports.density_histogram(sets.set_profile(_clean(spark, tables).checkpoint(), ps))
+    return reports.density_histogram(sets.set_profile(_clean(spark, tables).transform(stored), ps))
 
 
 def peak_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,7 +258,7 @@ def peak_scores(spark: SparkSession, tables: str) -> DataFrame:
 def export_point_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report lines per labelled point; writes them as text, one folder per set."""
     out = run_folder(spark, "export_point_report")
-    lines = reports.point_report_lines(_labelled(spark, tables)).checkpoint()
+    lines = reports.point_report_lines(_labelled(spark, tables)).transform(stored)
     lines.select("set_id", "line").write.mode("overwrite").partitionBy("set_id").text(f"{out}/text")
     return lines
 
@@ -274,7 +274,7 @@ def delta_mode_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Each set clustered under both delta rules, and how the labels differ."""
     ps = _read(spark, tables, "point_sets")
     params = sets.cluster_params(ps)
-    return compare.delta_mode_comparison(sets.set_points(_clean(spark, tables).checkpoint()), params)
+    return compare.delta_mode_comparison(sets.set_points(_clean(spark, tables).transform(stored)), params)
 
 
 # ---------------------------------------------------------------- sweeps and requests
@@ -289,7 +289,7 @@ def sweep_samples(spark: SparkSession, tables: str, fractions=sweeps.DEFAULT_FRA
                   seed: int = 0) -> DataFrame:
     """Nested samples of each set clustered on their own."""
     ps = _read(spark, tables, "point_sets")
-    return sweeps.sweep_samples(sets.set_points(_clean(spark, tables).checkpoint()),
+    return sweeps.sweep_samples(sets.set_points(_clean(spark, tables).transform(stored)),
                                 sets.cluster_params(ps), fractions, seed)
 
 
@@ -314,9 +314,9 @@ def run_cluster_requests(spark: SparkSession, tables: str) -> DataFrame:
         t = store.read("finished", a)
         finished = t if finished is None else finished.unionByName(t)
     todo = req if finished is None else req.join(finished, "request_id", "left_anti")
-    todo = todo.checkpoint()
+    todo = todo.transform(stored)
     if not todo.isEmpty():
-        res = sweeps.run_requests(sets.set_points(_clean(spark, tables).checkpoint()), todo)
+        res = sweeps.run_requests(sets.set_points(_clean(spark, tables).transform(stored)), todo)
         attempt = store.commit("results", res, partition_by=["request_id"])
         store.commit("finished", todo.select("request_id", F.lit(attempt).alias("attempt")))
     parts = []
@@ -340,22 +340,22 @@ def label_new_points(spark: SparkSession, tables: str) -> DataFrame:
     """File points labelled by their nearest labelled point, without reclustering."""
     parsed = L.parsed_points(L.classify_lines(_read(spark, tables, "point_lines")))
     ps = _read(spark, tables, "point_sets")
-    lab = _labelled(spark, tables).checkpoint()
+    lab = _labelled(spark, tables).transform(stored)
     return newpoints.label_new_points(parsed, lab, sets.cluster_params(ps).select("set_id", "cutoff"))
 
 
 def _edited(spark: SparkSession, tables: str):
-    clean = _clean(spark, tables).checkpoint()
+    clean = _clean(spark, tables).transform(stored)
     cl = E.classify_edits(_read(spark, tables, "point_edits"), clean)
-    latest = E.latest_valid_edits(cl).checkpoint()
-    return clean, latest, E.apply_edits(clean, latest).checkpoint()
+    latest = E.latest_valid_edits(cl).transform(stored)
+    return clean, latest, E.apply_edits(clean, latest).transform(stored)
 
 
 def _refresh(spark: SparkSession, tables: str):
     ps = _read(spark, tables, "point_sets")
     clean, latest, after_pts = _edited(spark, tables)
-    before = sets.cluster_sets(clean, ps).select(*CLUSTER_COLUMNS).checkpoint()
-    touched = E.touched_sets(clean, latest).checkpoint()
+    before = sets.cluster_sets(clean, ps).select(*CLUSTER_COLUMNS).transform(stored)
+    touched = E.touched_sets(clean, latest).transform(stored)
     redo = sets.cluster_sets(after_pts.join(touched, KEYS, "left_semi"), ps).select(*CLUSTER_COLUMNS)
     keep = before.join(touched, KEYS, "left_anti")
     return before, keep.unionByName(redo)
@@ -426,7 +426,7 @@ def choose_k_auto(spark: SparkSession, tables: str, factor: float = 5.0) -> Data
     """k per set: how many of its points stand out by their gamma at the set's cutoff."""
     params = sets.profile_params(_read(spark, tables, "point_sets"))
     profile = deliveries.ranked_profile(sets.set_points(_clean(spark, tables)), params, KEYS)
-    return approx.choose_k(profile.checkpoint(), KEYS, factor)
+    return approx.choose_k(profile.transform(stored), KEYS, factor)
 
 
 # ---------------------------------------------------------------- parameters from the points
@@ -440,7 +440,7 @@ def choose_cutoff(spark: SparkSession, tables: str, share: float = 0.02) -> Data
 def cluster_halo(spark: SparkSession, tables: str) -> DataFrame:
     """Every labelled set's points as cluster core or halo."""
     params = sets.cluster_params(_read(spark, tables, "point_sets"))
-    return halo.cluster_halo(_labelled(spark, tables).checkpoint(), params, KEYS)
+    return halo.cluster_halo(_labelled(spark, tables).transform(stored), params, KEYS)
 
 
 def cluster_all_deliveries(spark: SparkSession, tables: str) -> DataFrame:
@@ -455,11 +455,11 @@ def cluster_all_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     clean, rejected = P.split_clean(raw)
     clean = write_table(clean, f"{out}/clean")
     write_table(rejected, f"{out}/rejected_points")
-    lines = L.classify_lines(_read(spark, tables, "point_lines")).checkpoint()
+    lines = L.classify_lines(_read(spark, tables, "point_lines")).transform(stored)
     write_table(L.invalid_lines(lines).withColumn("reason", F.lit("malformed")), f"{out}/rejected_lines")
-    edits = E.classify_edits(_read(spark, tables, "point_edits"), clean).checkpoint()
+    edits = E.classify_edits(_read(spark, tables, "point_edits"), clean).transform(stored)
     write_table(E.ignored_edits(edits), f"{out}/rejected_edits")
-    latest = E.latest_valid_edits(edits).checkpoint()
+    latest = E.latest_valid_edits(edits).transform(stored)
     points = write_table(deliveries.all_points(E.apply_edits(clean, latest), latest, raw, L.parsed_points(lines)),
                          f"{out}/points")
     cutoffs = write_table(_choose_cutoff(points, KEYS).withColumn("cutoff", F.coalesce("cutoff", F.lit(1.0))),

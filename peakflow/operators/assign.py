@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from peakflow.session import stored
 
 
 def inherit_label(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def assign_clusters(nodes: DataFrame, keys: list[str]) -> DataFrame:
         *keys, "point_id",
         F.when(terminal, F.col("point_id")).otherwise(F.col("parent_id")).alias("ptr"),
         F.when(terminal, 0).otherwise(1).alias("depth"),
-        terminal.alias("done"), terminal.alias("term")).checkpoint()
+        terminal.alias("done"), terminal.alias("term")).transform(stored)
     while True:
         active = st.where(~F.col("done"))
         if active.isEmpty():
@@ -60,7 +61,7 @@ def assign_clusters(nodes: DataFrame, keys: list[str]) -> DataFrame:
             F.when(F.col("t_term"), F.col("depth")).otherwise(F.col("depth") + F.col("t_depth")).alias("depth"),
             (F.col("t_term") | F.col("t_done")).alias("done"),
             F.lit(False).alias("term"))
-        st = st.where(F.col("done")).unionByName(upd).checkpoint()
+        st = st.where(F.col("done")).unionByName(upd).transform(stored)
     cen = nodes.where(F.col("cluster").isNotNull()).select(
         *keys, F.col("point_id").alias("ptr"), F.col("cluster").alias("c_cluster"))
     j = st.join(cen, [*keys, "ptr"], "left")

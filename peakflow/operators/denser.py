@@ -6,37 +6,35 @@ Works on density-annotated locations (coincident points collapsed).
   of it in dense groups): the nearest denser location closer than the
   side.  Most locations of a dense set resolve here.
 * Locations of their group's greatest density are roots and get no parent.
-* The remaining ones (local maxima) are handled per group.  Where the
-  group's unresolved count times its count of denser candidates is
-  bounded, one exact pass compares them with every denser candidate of the
-  group; this costs at most ``EXACT_PAIRS`` distance evaluations per group,
-  so the total stays proportional to the number of groups.  Other groups
-  search a grid whose radius grows fourfold each round; a hit closer than
-  the round's radius is final, because every closer point lies in the
-  3 x 3 block of cells of that side.
-* The unresolved side is small and shrinks fast; it is broadcast to the
-  candidate scan when its counted size allows, and shuffled otherwise.
+* The remaining ones (local maxima) are searched from the top of a pyramid of
+  cells.  Every cell knows its densest location and the box around its
+  locations.  A cell without a denser location is skipped whole; of the others, the
+  nearest densest location bounds the distance, and cells beyond that bound are
+  skipped too.  Each step down cuts the cells left into 8 x 8, and only the
+  locations of the last few small cells are compared one by one.
 
 Ties in distance go to the lowest location id, which is the lowest point
 id of all points at the nearest denser locations.
 
-This operator runs Spark jobs when called (a few per round).
+This operator runs Spark jobs when called, one for each step down.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakflow.functions import cell, distance
+from peakflow.functions import distance
 from peakflow.operators.neighbors import block_copies, with_cell
+from peakflow.operators.spread import per_group
+from peakflow.session import stored
 
-# Unresolved locations broadcast to the candidate scan when at most this many.
-BROADCAST_ROWS = 200_000
-# Per group, unresolved x candidates at most this many: finish exactly.
-EXACT_PAIRS = 50_000_000
-# Radius growth per grid round.
-GROWTH = 4.0
+# Locations of an average lowest cell, as its own locations see it.
+CELL_LOCATIONS = 16.0
+# A cell is cut into 2^BITS x 2^BITS smaller ones.
+BITS = 3
+# Cells of a group at the top of the pyramid, at most.
+TOP_CELLS = 64
 
 
 def within_side(dens: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,100 +56,89 @@ def within_side(dens: DataFrame, keys: list[str]) -> DataFrame:
                     F.col("m.dist").alias("parent_dist"))
 
 
-def _candidates(dens: DataFrame, floor: DataFrame, keys: list[str]) -> DataFrame:
-    """Locations denser than the lowest unresolved density of their group."""
-    return (dens.join(floor, keys).where(F.col("density") > F.col("floor"))
-            .select(*keys, F.col("x").alias("b_x"), F.col("y").alias("b_y"),
-                    F.col("density").alias("b_density"), F.col("loc_id").alias("b_loc_id")))
+def lowest_cells(cands: DataFrame, keys: list[str]) -> DataFrame:
+    """``cands`` (keys, x, y, side, ...) with cx and cy, the cell of a grid that suits the group.
 
+    The grid of side ``side`` shows how crowded the group's locations are, and
+    its side is changed so that about ``CELL_LOCATIONS`` share a cell.
+    """
+    counts = with_cell(cands, F.col("side")).groupBy(*keys, "cx", "cy").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.max("side").alias("side"))
+    crowd = F.sum(F.col("n") * F.col("n")) / F.sum("n")
+    sides = per_group(counts.groupBy(*keys).agg((F.max("side") * F.sqrt(F.lit(CELL_LOCATIONS) / crowd)).alias("side")))
+    return with_cell(cands.drop("side").join(sides, keys), F.col("side")).drop("side")
 
-def _exact(pending: DataFrame, cand: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Exact nearest denser candidate: minimum distance, then lowest id among ties.
 
-    Two hash-aggregated passes over the same join, instead of one sort
-    over every compared pair.
-    """
-    u = pending.select(*keys, "x", "y", "density")
-    uj = F.broadcast(u) if small else u
-    d = distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y"))
-    j = cand.join(uj, keys).where(F.col("b_density") > F.col("density")).withColumn("dist", d)
-    md = j.groupBy(*keys, "x", "y").agg(F.min("dist").alias("md"))
-    u2 = u.join(md, [*keys, "x", "y"])
-    u2j = F.broadcast(u2) if small else u2
-    j2 = (cand.join(u2j, keys).where(F.col("b_density") > F.col("density"))
-          .withColumn("dist", d).where(F.col("dist") == F.col("md")))
-    return j2.groupBy(*keys, "x", "y").agg(
-        F.min("b_loc_id").alias("parent_id"), F.min("dist").alias("parent_dist"))
-
-
-def _grid_round(pending: DataFrame, cand: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Nearest denser candidate closer than the group's radius ``r``, where one is."""
-    side = F.col("r")
-    u = block_copies(pending, side, ["x", "y", "density", "r"], keys)
-    u = u.select(*keys, "cx", "cy", F.col("b_x").alias("x"), F.col("b_y").alias("y"),
-                 F.col("b_density").alias("density"), F.col("b_r").alias("r"))
-    uj = F.broadcast(u) if small else u
-    radius = pending.select(*keys, "r").distinct()
-    c = cand.join(F.broadcast(radius) if small else radius, keys)
-    c = c.select(*keys, "b_x", "b_y", "b_density", "b_loc_id",
-                 cell(F.col("b_x"), side).alias("cx"), cell(F.col("b_y"), side).alias("cy"))
-    j = c.join(uj, [*keys, "cx", "cy"]).where(F.col("b_density") > F.col("density"))
-    j = j.withColumn("dist", distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y")))
-    j = j.where(F.col("dist") < F.col("r"))
-    g = j.groupBy(*keys, "x", "y").agg(F.min(F.struct("dist", "b_loc_id")).alias("m"))
-    return g.select(*keys, "x", "y", F.col("m.b_loc_id").alias("parent_id"),
-                    F.col("m.dist").alias("parent_dist"))
+def _merged(cells: DataFrame, keys: list[str], level: int) -> DataFrame:
+    """The cells ``level`` steps up the pyramid."""
+    if level == 0:
+        return cells
+    place = [F.shiftright(c, BITS * level).alias(c) for c in ("cx", "cy")]
+    return cells.groupBy(*keys, *place).agg(
+        F.sum("n").alias("n"), F.max("top").alias("top"), F.min("x0").alias("x0"), F.max("x1").alias("x1"),
+        F.min("y0").alias("y0"), F.max("y1").alias("y1"))
+
+
+def _outside(v: Column, low: Column, high: Column) -> Column:
+    """How far ``v`` lies outside of [low, high]."""
+    return F.greatest(low - v, v - high, F.lit(0.0))
 
 
-def search_nearest(pending: DataFrame, cands: DataFrame, keys: list[str]) -> list[DataFrame]:
-    """Nearest candidate of strictly greater density for each pending location.
+def cells_to_search(pending: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """The lowest cells that can hold the nearest denser location of each pending one.
 
-    ``pending``: keys, x, y, cutoff, density (distinct (keys, x, y));
-    ``cands``: keys, x, y, density, loc_id.  Every pending row must have at
-    least one qualifying candidate in its group, or the search ends in the
-    exact pass with no hit for it.  Returns the per-round hit tables, each
-    keys, x, y, parent_id, parent_dist.
+    ``pending``: keys, x, y, density; ``places``: keys, cx, cy, x, y, density.
+    Columns: keys, x, y, density, cx, cy, n (locations in the cell) and bound,
+    the distance to some denser location.  Rounding can't lose the nearest one:
+    no location in a box is computed to be nearer than the box itself.
     """
-    pending = pending.select(*keys, "x", "y", "cutoff", "density",
-                             F.lit(None).cast("double").alias("r")).checkpoint()
-    found = []
-    while True:
-        floor = pending.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("pn"), F.min("density").alias("floor"),
-            F.max("r").alias("r_prev"), F.max("cutoff").alias("cutoff"))
-        cn = (cands.join(floor.select(*keys, "floor"), keys).where(F.col("density") > F.col("floor"))
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("cn")))
-        r = F.coalesce(F.col("r_prev"), F.col("cutoff")) * F.lit(GROWTH)
-        plan = (floor.join(cn, keys, "left")
-                .withColumn("cn", F.coalesce(F.col("cn"), F.lit(0)))
-                .select(*keys, "pn", "floor", r.alias("r"),
-                        ((F.col("pn").cast("double") * F.col("cn") <= F.lit(EXACT_PAIRS))
-                         | (r > F.col("cutoff") * F.lit(2.0 ** 60))).alias("exact"))
-                .checkpoint())
-        row = plan.agg(F.sum("pn").alias("n"),
-                       F.sum(F.when(F.col("exact"), F.col("pn")).otherwise(0)).alias("ne")).first()
-        n, ne = int(row["n"] or 0), int(row["ne"] or 0)
-        if n == 0:
-            break
-        parts = []
-        if ne > 0:
-            ex = plan.where(F.col("exact"))
-            pe = pending.join(ex.select(*keys), keys, "left_semi")
-            parts.append(_exact(pe, _candidates(cands, ex.select(*keys, "floor"), keys), keys,
-                                ne <= BROADCAST_ROWS))
-        grid = None
-        if n > ne:
-            gp = plan.where(~F.col("exact"))
-            grid = pending.drop("r").join(gp.select(*keys, "r"), keys)
-            parts.append(_grid_round(grid, _candidates(cands, gp.select(*keys, "floor"), keys), keys,
-                                     n - ne <= BROADCAST_ROWS))
-        hit = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        hit = hit.checkpoint()
-        found.append(hit)
-        if grid is None:
-            break
-        pending = grid.join(hit.select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti").checkpoint()
-    return found
+    cells = places.groupBy(*keys, "cx", "cy").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("density", "x", "y")).alias("top"),
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")).transform(stored)
+    # The search begins as far up as needed for every group to have few cells.
+    steps = F.explode(F.sequence(F.lit(0), F.lit(62 // BITS))).alias("level")
+    tiers = cells.select(*keys, "cx", "cy", steps).select(
+        *keys, "level", F.expr(f"shiftright(cx, {BITS} * level)").alias("cx"), F.expr(f"shiftright(cy, {BITS} * level)").alias("cy")).distinct()
+    most = tiers.groupBy(*keys, "level").count().groupBy("level").agg(F.max("count").alias("most"))
+    levels = most.where(F.col("most") <= TOP_CELLS).agg(F.min("level")).first()[0] or 0
+
+    left = pending.select(*keys, "x", "y", "density")
+    box = distance(_outside(F.col("x"), F.col("x0"), F.col("x1")), _outside(F.col("y"), F.col("y0"), F.col("y1")), F.lit(0.0), F.lit(0.0))
+    bound = F.min("step").over(Window.partitionBy(*keys, "x", "y"))
+    for level in range(levels, -1, -1):
+        tier = _merged(cells, keys, level)
+        if level == levels:
+            found = left.join(per_group(tier), keys)
+        else:
+            tier = tier.withColumn("ux", F.shiftright("cx", BITS)).withColumn("uy", F.shiftright("cy", BITS))
+            upper = left.select(*keys, "x", "y", "density", F.col("cx").alias("ux"), F.col("cy").alias("uy"))
+            found = upper.join(tier, [*keys, "ux", "uy"])
+        found = found.where(F.col("top.density") > F.col("density")).select(
+            *keys, "x", "y", "density", "cx", "cy", "n", box.alias("box"), distance(F.col("x"), F.col("y"), F.col("top.x"), F.col("top.y")).alias("step"))
+        # Stored at every step, or Spark would plan all steps as one query, which takes it long.
+        left = found.withColumn("bound", bound).where(F.col("box") <= F.col("bound")).drop("box", "step").transform(stored)
+    return left
+
+
+def search_nearest(pending: DataFrame, cands: DataFrame, keys: list[str]) -> DataFrame:
+    """Nearest candidate of strictly greater density for each pending location that has one.
+
+    ``pending``: keys, x, y, cutoff, density (distinct (keys, x, y)), where
+    ``cutoff`` only has to be of the order of the distance between locations;
+    ``cands``: keys, x, y, density, loc_id.
+    Columns: keys, x, y, parent_id, parent_dist.
+    """
+    floors = per_group(pending.groupBy(*keys).agg(F.min("density").alias("floor"), F.max("cutoff").alias("side")))
+    denser = cands.join(floors, keys).where(F.col("density") > F.col("floor")).drop("floor")
+    places = lowest_cells(denser, keys)
+    cells = cells_to_search(pending, places, keys).drop("n")
+    places = places.select(*keys, "cx", "cy", F.col("x").alias("b_x"), F.col("y").alias("b_y"),
+                           F.col("density").alias("b_density"), F.col("loc_id").alias("b_loc_id"))
+    j = cells.join(places, [*keys, "cx", "cy"]).where(F.col("b_density") > F.col("density"))
+    j = j.withColumn("dist", distance(F.col("x"), F.col("y"), F.col("b_x"), F.col("b_y"))).where(F.col("dist") <= F.col("bound"))
+    g = j.groupBy(*keys, "x", "y").agg(F.min(F.struct("dist", "b_loc_id")).alias("m"))
+    # The hits are few and used by several later steps, so they are stored.
+    return g.select(*keys, "x", "y", F.col("m.b_loc_id").alias("parent_id"), F.col("m.dist").alias("parent_dist")).transform(stored)
 
 
 def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
@@ -159,19 +146,15 @@ def nearest_denser_locations(dens: DataFrame, keys: list[str]) -> DataFrame:
 
     ``dens``: keys, x, y, cutoff, weight, loc_id, density and optionally
     side (the density grid's cell side; the cutoff if absent); a
-    materialised table, since it is scanned in every round.
+    materialised table, since it is read several times.
     Returns keys, x, y, parent_id, parent_dist; the group's densest
     locations are absent (their parent is NULL).
     """
     if "side" not in dens.columns:
         dens = dens.withColumn("side", F.col("cutoff"))
-    first = within_side(dens, keys).checkpoint()
-    top = dens.groupBy(*keys).agg(F.max("density").alias("top"))
-    # The search grows its radius from the side.
+    first = within_side(dens, keys).transform(stored)
+    top = per_group(dens.groupBy(*keys).agg(F.max("density").alias("top")))
     pending = (dens.join(top, keys).where(F.col("density") < F.col("top"))
                .select(*keys, "x", "y", F.col("side").alias("cutoff"), "density")
-               .join(first.select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti"))
-    out = first
-    for f in search_nearest(pending, dens.select(*keys, "x", "y", "density", "loc_id"), keys):
-        out = out.unionByName(f)
-    return out
+               .join(first.select(*keys, "x", "y"), [*keys, "x", "y"], "left_anti")).transform(stored)
+    return first.unionByName(search_nearest(pending, dens.select(*keys, "x", "y", "density", "loc_id"), keys))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakflow.functions import distance
+from peakflow.session import stored
 
 # Rows per skyline bucket in the first phase.
 BUCKET_ROWS = 50_000
@@ -68,7 +69,7 @@ def farthest_locations(locs: DataFrame, keys: list[str]) -> DataFrame:
     ``locs`` holds one row per distinct (keys, x, y); coincident points are
     at distance 0 from each other, which the max already allows for.
     """
-    cand = skyline_candidates(locs, keys).checkpoint()
+    cand = skyline_candidates(locs, keys).transform(stored)
     n = cand.count()
     base = locs.select(*keys, "x", "y")
     if n <= BROADCAST_ROWS:

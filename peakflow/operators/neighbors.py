@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakflow.functions import cell, distance, neighbour_offsets
+from peakflow.session import stored
 
 
 def locations(pts: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,7 +142,7 @@ def location_density(locs: DataFrame, keys: list[str], include_self: bool | str
     spark = locs.sparkSession
     side = F.col("side")
     # One row per group, materialised and counted; broadcast when the count allows.
-    factors = grid_factor(locs, keys).checkpoint()
+    factors = grid_factor(locs, keys).transform(stored)
     row = factors.agg(F.count(F.lit(1)).alias("n"), F.max("m").alias("m")).first()
     fj = F.broadcast(factors) if row["n"] <= BROADCAST_GROUPS else factors
     l = locs.join(fj, keys).withColumn("side", F.col("cutoff") / F.col("m"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from peakflow.session import stored
 
 
 def group_rank(df: DataFrame, keys: list[str], order: list[Column], name: str,
@@ -25,7 +26,7 @@ def group_rank(df: DataFrame, keys: list[str], order: list[Column], name: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialised once, so the counts and the rows see the same partition ids.
     r = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn(
-        "_pid", F.spark_partition_id()).checkpoint()
+        "_pid", F.spark_partition_id()).transform(stored)
     counts = r.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peakflow.operators.assign import assign_clusters
 from peakflow.operators.peaks import mark_centers, select_centers
 from peakflow.plans.profile import density_profile
+from peakflow.session import stored
 
 LABELLED_COLUMNS = ["point_id", "x", "y", "density", "parent_id", "delta", "gamma",
                     "is_center", "cluster", "depth", "center_id"]
@@ -32,7 +33,7 @@ def label_profile(profile: DataFrame, params: DataFrame, keys: list[str],
     prof = profile.join(ks, keys)
     centers = select_centers(prof, keys, "k", max(bound, 1))
     # Used three times below, so it is stored once.
-    nodes = mark_centers(prof.drop("k"), centers, keys).checkpoint()
+    nodes = mark_centers(prof.drop("k"), centers, keys).transform(stored)
     lab = assign_clusters(nodes.select(*keys, "point_id", "parent_id", "cluster"), keys)
     out = nodes.drop("cluster").join(lab, [*keys, "point_id"])
     return out.select(*keys, *LABELLED_COLUMNS, "root_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from peakflow.plans.cluster import label_profile, max_k
 from peakflow.plans.profile import location_profile, point_profile
+from peakflow.session import stored
 
 
 def _count_if(cond):
@@ -22,7 +23,7 @@ def delta_mode_comparison(pts: DataFrame, params: DataFrame) -> DataFrame:
     """
     keys = ["set_id"]
     pts = pts.join(params.select("set_id"), keys, "left_semi")
-    lp = location_profile(pts, params, keys).checkpoint()
+    lp = location_profile(pts, params, keys).transform(stored)
     bound = max_k(params)
     runs = []
     for mode in ("nearest_denser", "farthest"):

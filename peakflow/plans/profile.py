@@ -15,7 +15,7 @@ from peakflow.operators.denser import nearest_denser_locations
 from peakflow.operators.farthest import farthest_locations
 from peakflow.operators.neighbors import location_density, locations
 from peakflow.operators.peaks import peak_score, separation
-from peakflow.session import checkpoint_root
+from peakflow.session import checkpoint_root, stored
 
 PROFILE_COLUMNS = ["point_id", "x", "y", "density", "parent_id", "parent_dist",
                    "far_dist", "delta", "gamma"]
@@ -37,7 +37,7 @@ def location_profile(pts: DataFrame, params: DataFrame, keys: list[str]) -> Data
     inc = params.select(*keys, "include_self")
     dens = (dens.join(inc, keys)
             .withColumn("density", F.col("density") - F.when(F.col("include_self"), 0).otherwise(1))
-            .select(*keys, "x", "y", "cutoff", "side", "weight", "loc_id", "density")).checkpoint()
+            .select(*keys, "x", "y", "cutoff", "side", "weight", "loc_id", "density")).transform(stored)
     parents = nearest_denser_locations(dens, keys)
     far = farthest_locations(dens, keys)
     return (dens.join(parents, [*keys, "x", "y"], "left").join(far, [*keys, "x", "y"], "left")

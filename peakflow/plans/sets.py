@@ -17,6 +17,7 @@ from peakflow.plans.cluster import label_profile
 from peakflow.plans.profile import density_profile
 from peakflow.sources.sets import MODES, resolve_set_parameters
 from peakflow.functions import is_finite
+from peakflow.session import stored
 
 KEYS = ["set_id"]
 
@@ -62,7 +63,7 @@ def set_nearest_denser(clean: DataFrame, point_sets: DataFrame) -> DataFrame:
     params = cutoff_params(point_sets)
     pts = set_points(clean).join(params.select("set_id", "cutoff"), KEYS).repartition(*KEYS, "x", "y")
     dens = location_density(locations(pts, KEYS), KEYS, True).select(
-        "set_id", "x", "y", "cutoff", "side", "weight", "loc_id", "density").checkpoint()
+        "set_id", "x", "y", "cutoff", "side", "weight", "loc_id", "density").transform(stored)
     par = nearest_denser_locations(dens, KEYS)
     return pts.join(par, [*KEYS, "x", "y"], "left").select("set_id", "point_id", "parent_id", "parent_dist")
 

@@ -71,6 +71,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written to the shared folder and read back; for ``df.transform(stored)``.
+
+    Unlike a checkpointed table, the one read back carries no knowledge about its
+    values along.  In loops, such knowledge grows until planning takes longer than the work.
+    Its size is known, too, so Spark can send small tables to every task.
+    """
+    return write_table(df, run_folder(df.sparkSession, "stored"))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
