@@ -299,11 +299,12 @@ def _work_folder(spark: SparkSession, job: str, tables: str, names: list[str]) -
     return stable_folder(spark, job, "2", *files)  # raise the number when stored tables change
 
 
-def run_cluster_requests(spark: SparkSession, tables: str) -> DataFrame:
+def run_cluster_requests(spark: SparkSession, tables: str, batch: int = 5000) -> DataFrame:
     """Run every valid request at each k of its range.
 
-    Results are written per request to a folder keyed by the input tables;
-    a rerun skips the requests already recorded as finished there.
+    Requests are run in batches of about ``batch``, those on one set together.
+    Results are written per request to a folder keyed by the input tables, batch
+    by batch; a rerun skips the requests already recorded as finished there.
     """
     store = StageStore(spark, _work_folder(spark, "run_cluster_requests", tables, ["points", "point_sets", "cluster_requests"]))
     req = _resolve_requests(_read(spark, tables, "cluster_requests"),
@@ -315,10 +316,16 @@ def run_cluster_requests(spark: SparkSession, tables: str) -> DataFrame:
         finished = t if finished is None else finished.unionByName(t)
     todo = req if finished is None else req.join(finished, "request_id", "left_anti")
     todo = todo.transform(stored)
-    if not todo.isEmpty():
-        res = sweeps.run_requests(sets.set_points(_clean(spark, tables).transform(stored)), todo)
+    n = todo.count()
+    batches = -(-n // batch)
+    points = sets.set_points(_clean(spark, tables).transform(stored)) if n else None
+    for i in range(batches):
+        some = todo.where(F.pmod(F.xxhash64("set_id"), F.lit(batches)) == i)
+        if some.isEmpty():
+            continue
+        res = sweeps.run_requests(points, some)
         attempt = store.commit("results", res, partition_by=["request_id"])
-        store.commit("finished", todo.select("request_id", F.lit(attempt).alias("attempt")))
+        store.commit("finished", some.select("request_id", F.lit(attempt).alias("attempt")))
     parts = []
     for a in store.committed("finished"):
         fin = store.read("finished", a)

@@ -1,66 +1,118 @@
 """Distance from each point to the farthest point of its group.
 
-The farthest point from any p is maximal in one of the four quadrant
-orders (NE, NW, SE, SW): if q is farthest from p and lies NE of p, any point
-dominating q towards the NE is at least as far (each step of the distance
-is monotone in |dx| and |dy|, in floating point too).  So only the four
-skylines of a group can be farthest points (Kung, Luccio and Preparata,
-JACM 1975).
-
-Skylines are found with window functions in two phases: first within
-hash buckets of each group (a subset's skyline contains the subset's part
-of the whole skyline), sized from the group's row count so no window
-partition grows with the data; then once more per group over the
-survivors.  The candidates are few (tens for random data), counted, and
-broadcast to the point scan; above the limit the join is salted instead.
-
-This operator runs a Spark job when called (to count the candidates).
+The farthest point from anywhere is a corner of the group's convex hull.  Every
+task reduces the points it reads to the few that can be corners, group by group;
+these are merged in rounds until each group has one hull.  The corners
+are counted and, if few, sent to all points of the group.
+
+Computed distances are rounded, so a point is left out only if others are
+farther by more than rounding can change.  The results are those of comparing all pairs.
+
+This operator runs a few Spark jobs when called.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakflow.functions import distance
-from peakflow.session import stored
+from peakflow.operators.spread import per_group
+from peakflow.session import ship_package, stored
 
-# Rows per skyline bucket in the first phase.
-BUCKET_ROWS = 50_000
-# Candidates broadcast when at most this many; otherwise a salted join.
+# Points that a task reduces at once.
+ROWS = 500_000
+# Corners broadcast when at most this many; otherwise a salted join.
 BROADCAST_ROWS = 100_000
 SALTS = 64
+# Rounding changes squared distances by far less than this share of the greatest one.
+ROUNDING = 1e-13
+
 
-def _directions():
-    """The four quadrant orders as (sx, sy) sign pairs."""
-    return F.array(*[F.struct(F.lit(sx).alias("sx"), F.lit(sy).alias("sy"))
-                     for sx in (1.0, -1.0) for sy in (1.0, -1.0)])
+def _skyline(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Indices of the points that no other one exceeds in both u and v."""
+    order = np.lexsort((-v, -u))
+    height = v[order]
+    above = np.concatenate([[-np.inf], np.maximum.accumulate(height)[:-1]])
+    return order[height > above]
 
 
-def _skyline(df: DataFrame, part: list[str]) -> DataFrame:
-    """Rows of ``df`` (columns part, u, v, ...) not dominated within ``part``.
+def _chain(x: np.ndarray, y: np.ndarray, reach: float) -> list[int]:
+    """Indices of the upper corners of points sorted by x, then y.
 
-    Ordered by u then v, both descending, a row is maximal exactly when its v
-    exceeds every v before it.
+    b is left out between a and c if, seen from any point within ``reach``, a or
+    c is farther: b divides the line from a to c into parts whose product
+    exceeds what b gains by lying above it.
     """
-    w = (Window.partitionBy(*part).orderBy(F.col("u").desc(), F.col("v").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prev = F.max("v").over(w)
-    return df.withColumn("prev", prev).where(F.col("prev").isNull() | (F.col("v") > F.col("prev"))).drop("prev")
-
-
-def skyline_candidates(locs: DataFrame, keys: list[str]) -> DataFrame:
-    """Union of the four quadrant skylines of each group: keys, c_x, c_y."""
-    sizes = locs.groupBy(*keys).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BUCKET_ROWS))).alias("nb"))
-    d = (locs.join(sizes, keys)
-         .select(*keys, "x", "y", "nb", F.inline(_directions()))
-         .select(*keys, "x", "y", "sx", "sy",
-                 (F.col("x") * F.col("sx")).alias("u"), (F.col("y") * F.col("sy")).alias("v"),
-                 F.pmod(F.xxhash64("x", "y"), F.col("nb")).alias("bucket")))
-    first = _skyline(d, [*keys, "sx", "sy", "bucket"])
-    second = _skyline(first, [*keys, "sx", "sy"])
-    return second.select(*keys, F.col("x").alias("c_x"), F.col("y").alias("c_y")).distinct()
+    kept: list[int] = []
+    spare = ROUNDING * reach * reach
+    for c in range(len(x)):
+        while len(kept) > 1:
+            a, b = kept[-2], kept[-1]
+            acx, acy, abx, aby = x[c] - x[a], y[c] - y[a], x[b] - x[a], y[b] - y[a]
+            squared = acx * acx + acy * acy
+            along = (acx * abx + acy * aby) / squared
+            above = (acx * aby - acy * abx) / squared ** 0.5
+            if along * (1 - along) * squared <= 2 * max(above, 0.0) * reach + spare:
+                if above >= 0 or min(abx * abx + aby * aby, (x[c] - x[b]) ** 2 + (y[c] - y[b]) ** 2) <= spare:
+                    break
+            kept.pop()
+        kept.append(c)
+    return kept
+
+
+def corners(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
+    """Indices of the points that can be farthest from a point at most ``reach`` away from all of them."""
+    some = np.unique(np.concatenate([_skyline(sx * x, sy * y) for sx in (1, -1) for sy in (1, -1)]))
+    some = some[np.lexsort((y[some], x[some]))]
+    upper, lower = (_chain(x[some].tolist(), (side * y[some]).tolist(), reach) for side in (1, -1))
+    return some[np.union1d(upper, lower).astype(int)]
+
+
+def _reduced(frame: pd.DataFrame) -> pd.DataFrame:
+    """The possible corners of one group."""
+    return frame.iloc[corners(frame["x"].to_numpy(), frame["y"].to_numpy(), float(frame["reach"].iloc[0]))]
+
+
+def hull_corners(locs: DataFrame, keys: list[str]) -> DataFrame:
+    """The points of each group that can be farthest from one of its points: keys, c_x, c_y."""
+    ship_package(locs.sparkSession)
+    sides = [F.max(c) - F.min(c) for c in ("x", "y")]
+    reach = per_group(locs.groupBy(*keys).agg(F.hypot(*sides).alias("reach")))
+    points = locs.select(*keys, "x", "y").join(reach, keys)
+
+    def each(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_reduced(frame.iloc[rows]) for rows in frame.groupby(keys, dropna=False, sort=False).indices.values()]) if len(frame) else frame
+
+    def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
+        for frame in frames:
+            held.append(frame)
+            rows += len(frame)
+            if rows >= ROWS:
+                yield each(pd.concat(held))
+                held, rows = [], 0
+        if held:
+            yield each(pd.concat(held))
+
+    left = points.mapInPandas(reduce, points.schema).transform(stored)
+    most, before = _largest(left, keys), float("inf")
+    # A group with too many corners for one task is merged in parts, as long as that makes it much smaller.
+    while ROWS < most < before / 2:
+        parts = F.pmod(F.xxhash64("x", "y"), F.lit(-(-most // ROWS) * 2)).alias("part")
+        left = left.select("*", parts).groupBy(*keys, "part").applyInPandas(lambda frame: _reduced(frame.drop(columns="part")), points.schema).transform(stored)
+        most, before = _largest(left, keys), most
+    if most <= ROWS:
+        left = left.groupBy(*keys).applyInPandas(_reduced, points.schema)
+    return left.select(*keys, F.col("x").alias("c_x"), F.col("y").alias("c_y"))
+
+
+def _largest(df: DataFrame, keys: list[str]) -> int:
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
 def farthest_locations(locs: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,7 +121,7 @@ def farthest_locations(locs: DataFrame, keys: list[str]) -> DataFrame:
     ``locs`` holds one row per distinct (keys, x, y); coincident points are
     at distance 0 from each other, which the max already allows for.
     """
-    cand = skyline_candidates(locs, keys).transform(stored)
+    cand = hull_corners(locs, keys).transform(stored)
     n = cand.count()
     base = locs.select(*keys, "x", "y")
     if n <= BROADCAST_ROWS:

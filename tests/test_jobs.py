@@ -21,7 +21,7 @@ from helpers import assert_same_rows
 def copy_tables(scratch):
     dst = f"{scratch}/t"
     # Contents only, since the originals may be read-only.
-    os.mkdir(dst)
+    os.makedirs(dst)
     for name in os.listdir(tables("sf0.001")):
         shutil.copyfile(f"{tables('sf0.001')}/{name}", f"{dst}/{name}")
     return dst
