@@ -101,6 +101,18 @@ def test_approx_local_density_error_bound(spark):
     assert within >= 0.99
 
 
+def test_approx_density_beside_tight_groups(spark):
+    """Made-up groups three cutoffs apart, each within a fraction of one, over a thin background."""
+    rng = np.random.default_rng(3)
+    groups = rng.normal(size=(4, 12000, 2)) * 0.1 + np.array([(3.5, 3.5), (3.5, 6.5), (6.5, 3.5), (6.5, 6.5)])[:, None]
+    at = np.concatenate([groups.reshape(-1, 2), rng.random((4500, 2)) * 6 + 2])
+    pts = spark.createDataFrame(pd.DataFrame({"set_id": 1, "point_id": np.arange(len(at)), "x": at[:, 0], "y": at[:, 1], "cutoff": 1.0}))
+    exact = local_density(pts, ["set_id"])
+    close = F.abs(F.col("density_est") - F.col("density")) <= 0.1 * F.col("density") + 1
+    found = approx_local_density(pts, ["set_id"]).join(exact, ["set_id", "point_id"])
+    assert found.where(close).count() >= 0.99 * len(at)
+
+
 def test_approx_jobs_cover_every_point(spark):
     base = tables("sf0.001")
     d = jobs.approx_local_density(spark, base).toPandas()
