@@ -216,6 +216,22 @@ SELECT l.set_id, l.point_id, l.cluster, l.density, b.point_id IS NOT NULL AS is_
 FROM labelled l LEFT JOIN border b USING (set_id, point_id)
 LEFT JOIN densest d ON d.set_id = l.set_id AND d.cluster = l.cluster""")
 
+CLUSTER_SILHOUETTES_SQL = with_ctes(CURRENT, SETS, PROFILE, LABELS, select="""
+, near AS (
+  SELECT a.set_id, a.point_id, a.cluster, b.cluster AS other, count(*) AS n,
+         sum((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS total
+  FROM labelled a JOIN labelled b ON b.set_id = a.set_id AND b.cluster IS NOT NULL
+  WHERE a.cluster IS NOT NULL GROUP BY ALL),
+ab AS (
+  SELECT set_id, point_id, cluster, max(total / nullif(n - 1, 0)) FILTER (WHERE other = cluster) AS a,
+         min(total / n) FILTER (WHERE other <> cluster) AS b
+  FROM near GROUP BY ALL),
+s AS (SELECT set_id, cluster, CASE WHEN a IS NULL OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END AS s
+      FROM ab WHERE b IS NOT NULL)
+SELECT set_id, cluster, count(*) AS n_points, avg(s) AS silhouette,
+       sum(sum(s)) OVER (PARTITION BY set_id) / sum(count(*)) OVER (PARTITION BY set_id) AS set_silhouette
+FROM s GROUP BY set_id, cluster""")
+
 SPATIAL_MAP_SQL = with_ctes(CURRENT, SETS, PROFILE, LABELS, select="""
 SELECT l.set_id, floor(l.x / (s.extent / 100))::BIGINT AS cx, floor(l.y / (s.extent / 100))::BIGINT AS cy,
        l.cluster, count(*) AS n_points
@@ -410,6 +426,7 @@ TABLES = {
     "unassigned_points": UNASSIGNED_POINTS_SQL,
     "decision_graph": DECISION_GRAPH_SQL,
     "cluster_halo": CLUSTER_HALO_SQL,
+    "cluster_silhouettes": CLUSTER_SILHOUETTES_SQL,
     "spatial_map": SPATIAL_MAP_SQL,
     "density_histogram": DENSITY_HISTOGRAM_SQL,
     "peak_scores": PEAK_SCORES_SQL,

@@ -17,7 +17,8 @@ from peakflow.operators.assign import inherit_label
 from peakflow.operators.cutoff import choose_cutoff as _choose_cutoff
 from peakflow.operators.peaks import list_centers as _list_centers
 from peakflow.operators.peaks import mark_centers, select_centers as _select
-from peakflow.plans import approx, compare, deliveries, halo, newpoints, reports, sets, sweeps
+from peakflow.functions import is_finite
+from peakflow.plans import approx, compare, deliveries, halo, history, newpoints, reports, sets, silhouettes, sweeps, tuning
 from peakflow.plans.cluster import LABELLED_COLUMNS, cluster_groups, max_k
 from peakflow.plans.stages import StageStore
 from peakflow.session import file_versions, run_folder, stable_folder, stored, write_table
@@ -270,6 +271,16 @@ def cluster_purity(spark: SparkSession, tables: str) -> DataFrame:
     return reports.cluster_purity(_labelled(spark, tables), truth)
 
 
+def cluster_silhouettes(spark: SparkSession, tables: str) -> DataFrame:
+    """How compact and well separated every cluster is, and its set as a whole."""
+    return silhouettes.cluster_silhouettes(_labelled(spark, tables).transform(stored), KEYS)
+
+
+def cluster_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every set's clusters month by month: their size, their origin and their new points."""
+    return history.cluster_history(_read(spark, tables, "points"), sets.cluster_params(_read(spark, tables, "point_sets")))
+
+
 def delta_mode_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Each set clustered under both delta rules, and how the labels differ."""
     ps = _read(spark, tables, "point_sets")
@@ -444,6 +455,14 @@ def choose_cutoff(spark: SparkSession, tables: str, share: float = 0.02) -> Data
     return _choose_cutoff(sets.set_points(_clean(spark, tables)), KEYS, share).select("set_id", "n_points", "cutoff")
 
 
+def tune_set_parameters(spark: SparkSession, tables: str, shares=tuning.SHARES, k_min: int = 3, k_max: int = 50) -> DataFrame:
+    """The cutoff and k per set that agree best with the curators' truth groups."""
+    raw = _read(spark, tables, "points")
+    extents = _read(spark, tables, "point_sets").select("set_id", "extent").where(is_finite(F.col("extent")) & (F.col("extent") > 0))
+    points = sets.set_points(_clean(spark, tables)).transform(stored)
+    return tuning.tune_parameters(points, P.current_truth(raw), extents, shares, k_min, k_max)
+
+
 def cluster_halo(spark: SparkSession, tables: str) -> DataFrame:
     """Every labelled set's points as cluster core or halo."""
     params = sets.cluster_params(_read(spark, tables, "point_sets"))

@@ -62,6 +62,12 @@ def current_rows(points: DataFrame, with_truth: bool = False) -> DataFrame:
         *([F.col("cur.truth").alias("truth")] if with_truth else []))
 
 
+def current_truth(points: DataFrame) -> DataFrame:
+    """point_id and the truth of its current row; of tied rows, the greatest."""
+    row = F.struct("ingested_at", _rank_key(F.col("x")), _rank_key(F.col("y")), "truth")
+    return points.groupBy("point_id").agg(F.max(row)["truth"].alias("truth"))
+
+
 def rejection_reason(x: Column, y: Column) -> Column:
     """'null', 'nan' or 'infinite' for the first that holds of x or y; NULL if finite."""
     return (F.when(x.isNull() | y.isNull(), "null")
