@@ -7,8 +7,9 @@ the pairs in neighbouring cells, not to n^2.
 
 Densities need counts, not pairs.  Where a group is dense (many pairs per
 point), its grid is refined to side cutoff / m: pairs of cells that lie
-wholly inside the cutoff are counted from cell totals, and only the cells
-on the edge of the circle are compared point by point.  A group whose
+wholly inside the cutoff are counted from the totals of nested cells, large
+ones in the middle of the circle and small ones towards its edge, and only the
+cells on the edge itself are compared point by point.  A group whose
 cutoff spans its whole extent then costs about n, not n^2.
 
 Points with identical coordinates are first collapsed into one weighted
@@ -18,6 +19,9 @@ a quadratic number of pairs.
 
 from __future__ import annotations
 
+from functools import cache
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +57,8 @@ def block_copies(df: DataFrame, side, cols: list[str], keys: list[str]) -> DataF
                     (F.col("bcy") + F.col("dy")).alias("cy"))
 
 
-# Grid refinement factors tried per group: cell side = cutoff / m.
-FACTORS = (1, 2, 4, 8, 16, 32, 64)
+# Grid refinement factors tried per group: cell side = cutoff / m.  Powers of two, so that cells nest.
+FACTORS = tuple(2 ** i for i in range(11))
 # A group keeps m = 1 when |coordinate| / side reaches this, because rounding
 # of the cell index could then eat the margin of the inside test.
 MAX_SCALE = 2.0 ** 40
@@ -64,31 +68,59 @@ COPY_COST = 32.0
 BROADCAST_GROUPS = 1_000_000
 
 
-def offset_kinds(m: int) -> list[tuple[int, int, bool]]:
-    """Cell offsets (dx, dy) that can hold a pair closer than the cutoff, on cells of side cutoff / m.
+def _inside(dx: np.ndarray, dy: np.ndarray, m: int) -> np.ndarray:
+    """Whether every pair of two cells this far apart is closer than the cutoff, on cells of side cutoff / m.
 
-    The flag is True where every pair of the two cells is closer than the
-    cutoff: even the far corners, (|dx| + 1, |dy| + 1) cells apart, satisfy
-    (|dx|+1)^2 + (|dy|+1)^2 <= m^2 - 1, a margin far above rounding.  Other
-    offsets are kept while the near corners can still be within the cutoff.
-    m = 1 is the plain 3 x 3 block.
+    Even the far corners, (|dx| + 1, |dy| + 1) cells apart, satisfy
+    (|dx|+1)^2 + (|dy|+1)^2 <= m^2 - 1, a margin far above rounding.
     """
-    if m == 1:
-        return [(dx, dy, False) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-    out = []
-    for dx in range(-m - 1, m + 2):
-        for dy in range(-m - 1, m + 2):
-            if (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2 <= m * m - 1:
-                out.append((dx, dy, True))
-            elif max(abs(dx) - 1, 0) ** 2 + max(abs(dy) - 1, 0) ** 2 <= m * m:
-                out.append((dx, dy, False))
-    return out
+    return (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2 <= m * m - 1
+
+
+@cache
+def edge_offsets(m: int) -> np.ndarray:
+    """Rows (dx, dy): cells that hold pairs closer than the cutoff and may hold others (m = 1: the 3 x 3 block)."""
+    dx, dy = np.mgrid[-m - 1:m + 2, -m - 1:m + 2].reshape(2, -1)
+    near = np.maximum(abs(dx) - 1, 0) ** 2 + np.maximum(abs(dy) - 1, 0) ** 2
+    keep = (near <= m * m) & ~_inside(dx, dy, m) if m > 1 else near == 0
+    return np.column_stack([dx, dy])[keep]
 
 
-def offset_table(spark) -> DataFrame:
-    """The offsets of every factor: m, dx, dy, inside (a few thousand rows)."""
-    rows = [(m, dx, dy, ins) for m in FACTORS for dx, dy, ins in offset_kinds(m)]
-    return spark.createDataFrame(rows, "m int, dx int, dy int, inside boolean")
+@cache
+def inside_offsets(m: int) -> np.ndarray:
+    """Rows (px, py, dx, dy): cells wholly inside the cutoff of a cell, while their parents aren't of its parent.
+
+    A parent has twice the side; px and py tell which quarter of its parent a cell
+    is.  Farther in, whole parents are counted, so the rows grow with m, not with m^2.
+    """
+    dx, dy = np.mgrid[-m:m + 1, -m:m + 1].reshape(2, -1)
+    found = []
+    for px, py in ((0, 0), (0, 1), (1, 0), (1, 1)):
+        keep = _inside(dx, dy, m) & ~_inside((px + dx) // 2, (py + dy) // 2, m // 2)
+        found.append(np.column_stack([np.full_like(dx, px), np.full_like(dx, py), dx, dy])[keep])
+    return np.concatenate(found)
+
+
+def offset_table(spark, offsets, m_max: int, columns: list[str]) -> DataFrame:
+    """``offsets(m)`` for every factor from 1 to ``m_max``, with the factor as column ``m``."""
+    rows = [(m, *row) for m in FACTORS if m <= m_max for row in offsets(m).tolist()]
+    return F.broadcast(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in ["m", *columns])))
+
+
+def inside_weight(cells: DataFrame, keys: list[str], m_max: int) -> DataFrame:
+    """Weight of all cells wholly inside the cutoff of each cell, added up over nested cells.
+
+    ``cells``: keys, m, cx, cy, cw (weight).  Columns: keys, cx, cy, inside_w.
+    """
+    levels = F.explode(F.filter(F.array(*[F.lit(m) for m in FACTORS[1:]]), lambda v: v <= F.col("m"))).alias("level")
+    nested = cells.select("*", levels).select(
+        *keys, "level", "cx", "cy", "cw", *[F.floor(F.col(c) / (F.col("m") / F.col("level"))).alias(a) for c, a in (("cx", "ax"), ("cy", "ay"))])
+    given = (nested.groupBy(*keys, "level", "ax", "ay").agg(F.sum("cw").alias("cw"))
+             .withColumn("px", F.pmod("ax", F.lit(2))).withColumn("py", F.pmod("ay", F.lit(2)))
+             .join(offset_table(cells.sparkSession, inside_offsets, m_max, ["px", "py", "dx", "dy"]).withColumnRenamed("m", "level"), ["level", "px", "py"])
+             .groupBy(*keys, "level", (F.col("ax") + F.col("dx")).alias("ax"), (F.col("ay") + F.col("dy")).alias("ay"))
+             .agg(F.sum("cw").alias("given")))
+    return nested.drop("cw").join(given, [*keys, "level", "ax", "ay"]).groupBy(*keys, "cx", "cy").agg(F.sum("given").alias("inside_w"))
 
 
 def grid_factor(locs: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,7 +129,7 @@ def grid_factor(locs: DataFrame, keys: list[str]) -> DataFrame:
     q = location pairs in neighbouring cutoff cells per location (estimated).  The plain
     join costs about q per location.  With factor m a location is copied to
     the B(m) edge cells and compared with q * B(m) / (9 m^2) locations there,
-    and each non-empty cell adds up I(m) + B(m) cell totals; copies are
+    and each non-empty cell adds up I(m) totals of nested cells; copies are
     shuffled and weigh ``COPY_COST`` comparisons each.  The cheapest m
     is taken, which grows like sqrt(q): a group whose cutoff spans its whole
     extent no longer compares all its pairs.
@@ -114,14 +146,13 @@ def grid_factor(locs: DataFrame, keys: list[str]) -> DataFrame:
     q = F.col("pairs") / F.col("n")
     costs = []
     for m in FACTORS:
-        kinds = offset_kinds(m)
-        b = sum(1 for *_, ins in kinds if not ins)
+        b = len(edge_offsets(m))
         if m == 1:
             cost = q + F.lit(9.0 * COPY_COST)
         else:
             cells = F.least(F.lit(1.0), F.lit(9.0 * m * m) / q)
             cost = (F.lit(float(b) * COPY_COST) + q * F.lit(b / (9.0 * m * m))
-                    + F.lit(float(len(kinds)) * COPY_COST) * cells)
+                    + F.lit(len(inside_offsets(m)) / 4 * COPY_COST) * cells)
             cost = F.when(F.col("amax") * F.lit(float(m)) / F.col("cutoff") < F.lit(MAX_SCALE), cost)
         costs.append(F.struct(F.coalesce(cost, F.lit(float("inf"))).alias("c"), F.lit(m).alias("m")))
     return st.select(*keys, F.least(*costs)["m"].alias("m"))
@@ -155,17 +186,13 @@ def location_density(locs: DataFrame, keys: list[str], include_self: bool | str
         d = j.groupBy(*[c for c in a.columns if c not in ("cx", "cy")]).agg(
             F.sum("b_weight").cast("bigint").alias("density"))
         return _less_self(d, include_self)
-    offs = F.broadcast(offset_table(spark))
+    offs = offset_table(spark, edge_offsets, row["m"], ["dx", "dy"])
     cw = a.groupBy(*keys, "m", "cx", "cy").agg(F.sum("weight").alias("cw"))
-    inside = (cw.join(offs.where(F.col("inside")), "m")
-              .select(*keys, "cw", (F.col("cx") + F.col("dx")).alias("cx"),
-                      (F.col("cy") + F.col("dy")).alias("cy"))
-              .groupBy(*keys, "cx", "cy").agg(F.sum("cw").alias("inside_w")))
-    a = a.join(inside, [*keys, "cx", "cy"], "left")
+    a = a.join(inside_weight(cw, keys, row["m"]), [*keys, "cx", "cy"], "left")
     b = (l.select(*[F.col(k).alias("b_" + k) for k in keys], "m", F.col("x").alias("b_x"),
                   F.col("y").alias("b_y"), F.col("weight").alias("b_weight"),
                   cell(F.col("x"), side).alias("bcx"), cell(F.col("y"), side).alias("bcy"))
-         .join(offs.where(~F.col("inside")), "m")
+         .join(offs, "m")
          .select(*["b_" + k for k in keys], "b_x", "b_y", "b_weight",
                  (F.col("bcx") + F.col("dx")).alias("b_cx"), (F.col("bcy") + F.col("dy")).alias("b_cy")))
     cond = [F.col(k) == F.col("b_" + k) for k in keys] + [

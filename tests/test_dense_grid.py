@@ -76,6 +76,26 @@ def test_dense_group_gets_a_finer_grid(spark):
     assert m[3] == 1
 
 
+@pytest.mark.parametrize("x, y", [(0, 0), (5, -3), (-7, 12)])
+def test_nested_cells_cover_the_inside_once(x, y):
+    m = 16
+    covered = []
+    for level in (2, 4, 8, 16):
+        size = m // level
+        ax, ay = x // size, y // size
+        for px, py, dx, dy in neighbors.inside_offsets(level):
+            if (px, py) == (ax % 2, ay % 2):
+                covered += [((ax + dx) * size + i - x, (ay + dy) * size + j - y) for i in range(size) for j in range(size)]
+    dx, dy = np.mgrid[-m:m + 1, -m:m + 1].reshape(2, -1)
+    inside = neighbors._inside(dx, dy, m)
+    assert sorted(covered) == sorted(zip(dx[inside], dy[inside]))
+
+
+def test_work_grows_with_the_factor_not_its_square():
+    for m in neighbors.FACTORS[3:]:
+        assert len(neighbors.edge_offsets(m)) < 20 * m and len(neighbors.inside_offsets(m)) / 4 < 10 * m
+
+
 @pytest.mark.parametrize("copy_cost", [0.01, 1.0, neighbors.COPY_COST])
 def test_density_matches_brute_force(spark, expected, monkeypatch, copy_cost):
     monkeypatch.setattr(neighbors, "COPY_COST", copy_cost)
