@@ -73,11 +73,13 @@ def write_shards(df: DataFrame, path: str, limit: int, key: str = "doc_id", text
     depths = sorted(r[0] for r in directory.select("depth").distinct().collect())
     entries = directory.select(F.col("depth").alias("_depth"), F.col("prefix").alias("_prefix"), F.concat(
         F.lit("b"), F.when(F.col("depth") > 0, F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))).otherwise("")).alias("shard"))
-    if directory.count() <= BROADCAST:
+    shards = directory.count()
+    if shards <= BROADCAST:
         entries = F.broadcast(entries)
     # Of the depths in use, exactly one finds a row's shard.
     placed = rows.withColumn("_depth", F.explode(F.array(*map(F.lit, depths)).cast("array<int>"))).withColumn(
         "_prefix", F.when(F.col("_depth") > 0, F.expr(f"shiftright(_hash, {BITS} - _depth)")).otherwise(0))
     placed = placed.join(entries, ["_depth", "_prefix"]).select(*[F.col(f"`{c}`") for c in kept], "n_bytes", "shard")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    # Twice as many tasks as shards, so few shards meet in one task, however large the table is.
+    placed.repartition(2 * shards + 1, "shard").write.partitionBy("shard").parquet(path)
     return df.sparkSession.read.schema(placed.schema).parquet(path)
