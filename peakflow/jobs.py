@@ -21,7 +21,7 @@ from peakflow.functions import is_finite
 from peakflow.plans import approx, compare, deliveries, halo, history, newpoints, reports, sets, silhouettes, sweeps, tuning
 from peakflow.plans.cluster import LABELLED_COLUMNS, cluster_groups, max_k
 from peakflow.plans.stages import StageStore
-from peakflow.session import file_versions, run_folder, stable_folder, stored, write_table
+from peakflow.session import file_versions, partitioned_writer, run_folder, stable_folder, stored, write_table
 from peakflow.sources import edits as E
 from peakflow.sources import lines as L
 from peakflow.sources import points as P
@@ -260,7 +260,7 @@ def export_point_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report lines per labelled point; writes them as text, one folder per set."""
     out = run_folder(spark, "export_point_report")
     lines = reports.point_report_lines(_labelled(spark, tables)).transform(stored)
-    lines.select("set_id", "line").write.mode("overwrite").partitionBy("set_id").text(f"{out}/text")
+    partitioned_writer(lines.select("set_id", "line"), ["set_id"]).mode("overwrite").text(f"{out}/text")
     return lines
 
 
