@@ -23,9 +23,11 @@ def components(links: DataFrame) -> DataFrame:
     edges, before = write_table(edges, f"{folder}/0"), None
     while (state := _state(edges)) != before:
         both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
+        # Stored before the join, which then splits the links of a node that has very many.
+        smallest = write_table(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), f"{folder}/{rounds}-large")
         large = (both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct())
-        smallest = large.groupBy("a").agg(F.min("b").alias("to"))
+        large = write_table(large, f"{folder}/{rounds}-links")
+        smallest = write_table(large.groupBy("a").agg(F.min("b").alias("to")), f"{folder}/{rounds}-small")
         small = (large.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("to").alias("b"))
                  .where("a != b").distinct())
         before, rounds = state, rounds + 1
