@@ -28,7 +28,7 @@ def delta_mode_comparison(pts: DataFrame, params: DataFrame) -> DataFrame:
     runs = []
     for mode in ("nearest_denser", "farthest"):
         pm = params.withColumn("delta_mode", F.lit(mode))
-        prof = point_profile(pts, lp, pm, keys)
+        prof = point_profile(pts, lp, pm, keys).transform(stored)
         runs.append(label_profile(prof, pm, keys, k_bound=bound)
                     .select("set_id", "point_id", "is_center", "center_id"))
     a = runs[0].select("set_id", "point_id", F.col("is_center").alias("c1"), F.col("center_id").alias("l1"))
