@@ -1,10 +1,12 @@
-"""Labels down parent chains."""
+"""Labels down parent chains, and parents among some locations only."""
 
 from __future__ import annotations
 
 import random
 
 from peakflow.operators import assign
+from peakflow.operators.denser import with_parents
+from peakflow.session import stored
 
 
 def test_chains_that_pass_between_tasks(spark, monkeypatch):
@@ -30,3 +32,14 @@ def test_chains_that_pass_between_tasks(spark, monkeypatch):
         label = centres[r.g, i]
         assert (r.x, r.y) == at[r.g, r.point_id] and r.root_id == i and r.cluster == label
         assert (r.depth, r.center_id) == ((depth, i) if label else (None, None))
+
+
+def test_only_offered_locations_become_parents(spark):
+    rng = random.Random(5)
+    rows = [(1, rng.uniform(0, 9), rng.uniform(0, 9), 0.5, 0.1, i, rng.randrange(60), i % 3 == 0) for i in range(400)]
+    dens = spark.createDataFrame(rows, "g int, x double, y double, cutoff double, side double, loc_id long, density long, offered boolean")
+    found = with_parents(dens.transform(stored), ["g"]).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        above = [(((r.x - x) ** 2 + (r.y - y) ** 2) ** 0.5, i) for _, x, y, _, _, i, d, offered in rows if offered and d > r.density]
+        assert r.parent_id == (min(above)[1] if above else None)
