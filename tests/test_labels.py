@@ -1,10 +1,13 @@
-"""Labels down parent chains, and parents among some locations only."""
+"""Labels down parent chains, parents among some locations only, and the shuffles of neighbour counts."""
 
 from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from peakflow.operators import assign
+from peakflow.operators.cutoff import close_pairs
 from peakflow.operators.denser import with_parents
 from peakflow.session import stored
 
@@ -43,3 +46,13 @@ def test_only_offered_locations_become_parents(spark):
     for r in found:
         above = [(((r.x - x) ** 2 + (r.y - y) ** 2) ** 0.5, i) for _, x, y, _, _, i, d, offered in rows if offered and d > r.density]
         assert r.parent_id == (min(above)[1] if above else None)
+
+
+def test_counting_close_pairs_shuffles_places_once(spark):
+    locs = spark.range(200).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"),
+                                   F.lit(1).cast("long").alias("weight"), F.col("id").alias("loc_id")).transform(stored)
+    pairs = close_pairs(locs, spark.createDataFrame([(1, 1.5)], "g int, cutoff double"), ["g"])
+    assert pairs.first().close == 398
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # One to bring strips together, one to add up their counts.
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") <= 2
