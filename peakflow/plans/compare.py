@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakflow.operators.peaks import peak_score, separation
-from peakflow.plans.cluster import label_profile, max_k
-from peakflow.plans.profile import location_profile
+from peakflow.plans.cluster import labels_only, max_k
+from peakflow.plans.profile import at_points, location_profile
 from peakflow.session import stored
 
 
@@ -24,14 +24,13 @@ def delta_mode_comparison(pts: DataFrame, params: DataFrame) -> DataFrame:
     """
     keys = ["set_id"]
     pts = pts.join(params.select("set_id"), keys, "left_semi")
-    places = location_profile(pts, params, keys).drop("loc_id", "weight")
-    base = pts.select("set_id", "point_id", "x", "y").join(places, ["set_id", "x", "y"]).transform(stored)
+    base = at_points(pts, location_profile(pts, params, keys), keys).drop("loc_id", "weight").transform(stored)
     bound = max_k(params)
     runs = []
     for mode in ("nearest_denser", "farthest"):
         pm = params.withColumn("delta_mode", F.lit(mode))
         prof = peak_score(separation(base.withColumn("delta_mode", F.lit(mode))))
-        runs.append(label_profile(prof, pm, keys, k_bound=bound)
+        runs.append(labels_only(prof, pm, keys, k_bound=bound)
                     .select("set_id", "point_id", "is_center", "center_id"))
     a = runs[0].select("set_id", "point_id", F.col("is_center").alias("c1"), F.col("center_id").alias("l1"))
     b = runs[1].select("set_id", "point_id", F.col("is_center").alias("c2"), F.col("center_id").alias("l2"))
