@@ -13,6 +13,17 @@ from test_jobs import copy_tables
 REQUESTS = "request_id bigint, k int, cluster int, center_id bigint, n_points bigint, max_depth int"
 
 
+def test_ranks_need_no_second_shuffle(spark):
+    rows = spark.range(3000).selectExpr("if(id % 7 = 0, null, id % 3) g", "id", "hash(id) % 50 v")
+    ranked = group_rank(rows, ["g"], [F.col("v").desc(), F.col("id")], "place", 5)
+    assert "Exchange hashpartitioning" not in ranked._jdf.queryExecution().executedPlan().toString()
+    groups = {}
+    for r in sorted(ranked.collect(), key=lambda r: (-r.v, r.id)):
+        groups.setdefault(r.g, []).append(r.place)
+    assert len(groups) == 4 and all(places == list(range(1, len(places) + 1)) for places in groups.values())
+    assert sum(map(len, groups.values())) == 3000
+
+
 def test_only_shared_places_are_joined_with_points(spark):
     points = [(1, 1, 2.0, 2.0), (1, 2, 3.0, 3.0), (1, 3, 3.0, 3.0), (1, 4, -0.0, 5.0), (2, 5, 2.0, 2.0)]
     pts = spark.createDataFrame(points, "set_id long, point_id long, x double, y double")
