@@ -32,3 +32,10 @@ def test_only_shared_places_are_joined_with_points(spark):
     assert sorted(r.point_id for r in at_points(pts.limit(0), places, ["set_id"]).collect()) == [1, 5]
     found = at_points(pts, places, ["set_id"]).collect()
     assert sorted((r.set_id, r.point_id, str(r.x), str(r.y)) for r in found) == [(s, p, str(x), str(y)) for s, p, x, y in points]
+
+
+def test_many_requests_take_few_batches(spark, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(sweeps, "run_requests", lambda points, requests: seen.append(requests.count()) or spark.createDataFrame([], REQUESTS))
+    jobs.run_cluster_requests(spark, copy_tables(scratch), batch=1)
+    assert sum(seen) > len(seen) and len(seen) <= 4
