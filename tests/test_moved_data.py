@@ -34,6 +34,18 @@ def test_only_shared_places_are_joined_with_points(spark):
     assert sorted((r.set_id, r.point_id, str(r.x), str(r.y)) for r in found) == [(s, p, str(x), str(y)) for s, p, x, y in points]
 
 
+def test_sets_are_clustered_once_after_edits(spark, scratch, monkeypatch):
+    seen, run = [], sets.cluster_sets
+
+    def watched(points, point_sets):
+        seen.extend(r.set_id for r in points.select("set_id").distinct().collect())
+        return run(points, point_sets)
+
+    monkeypatch.setattr(sets, "cluster_sets", watched)
+    jobs.refresh_clusters_after_edits(spark, copy_tables(scratch))
+    assert seen and len(seen) == len(set(seen))
+
+
 def test_many_requests_take_few_batches(spark, scratch, monkeypatch):
     seen = []
     monkeypatch.setattr(sweeps, "run_requests", lambda points, requests: seen.append(requests.count()) or spark.createDataFrame([], REQUESTS))
