@@ -24,9 +24,10 @@ from peakflow.functions import PAD
 from peakflow.operators.spread import per_group
 from peakflow.session import ship_package
 
-# Locations of a strip without copies, and at most with them.
+# Locations of a strip without copies, and at most with them.  On the grid, each would be copied to hundreds
+# of cells, so strips may hold as many as a task can well keep in memory.
 STRIP = 400_000
-MOST = 1_500_000
+MOST = 3_000_000
 # Equal parts of a group between which it can be cut.
 PARTS = 256
 # Greatest coordinate in cutoffs at which rows of cells can still be numbered exactly.
@@ -62,7 +63,8 @@ def in_strips(locs: DataFrame, keys: list[str], reach: int = 1) -> tuple[DataFra
     rows = locs.join(cuts, keys).withColumn("own", strip(F.col("x"))).withColumn("strip", both)
     whole = F.col("strip").between(strip(F.col("x") - near), strip(F.col("x") + near)) if reach > 1 else F.lit(True)
     counts = rows.groupBy(*keys, "strip").agg(F.count(F.lit(1)).alias("n"), F.first("fits").alias("fits"))
-    crowded = per_group(counts.where((F.col("n") > MOST) | ~F.col("fits")).select(*keys).distinct())
+    # With a reach of 2, the copies cost as much time as the strip's own locations.
+    crowded = per_group(counts.where((F.col("n") > MOST / reach) | ~F.col("fits")).select(*keys).distinct())
     # Beyond the first and the last cut there is nothing to miss.
     spare = F.least(F.coalesce(F.col("x") - F.get("cuts", F.col("own") - 1), F.lit(float("inf"))),
                     F.coalesce(F.get("cuts", F.col("own")) - F.col("x"), F.lit(float("inf")))) + F.col("cutoff") * 0.999

@@ -41,6 +41,12 @@ def test_neighbours_are_not_copied_to_cells(spark):
     assert "Generate" not in plan and "Join" not in plan
 
 
+def test_large_sets_with_wide_cutoffs_stay_in_strips(spark):
+    """On the grid, every one of these locations would be copied to hundreds of cells."""
+    locs = spark.range(1_600_000).selectExpr("1L set_id", "rand(1) x", "rand(2) y", "1D cutoff", "1L weight", "id loc_id").checkpoint()
+    assert strips.in_strips(locs, KEYS)[1] is None
+
+
 @pytest.mark.parametrize("strip, most", [(60, 10_000), (60, 250), (10_000, 10_000)])
 @pytest.mark.parametrize("ranked", [False, True])
 def test_densities_and_parents_in_one_step(spark, monkeypatch, strip, most, ranked):
